@@ -7,7 +7,7 @@ Intervals without a trade give no bar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BAR_GROUP = ["ticker", "exchange", "timestamp"]
@@ -19,13 +19,18 @@ def bucket_start(ts: str, interval: str):
 
 
 def clean_ticks(ticks: DataFrame, interval: str) -> DataFrame:
-    """Valid trades, each tagged with the start of its interval, replays removed.
+    """Valid trades, one copy per ``tick_id`` (its earliest receipt), tagged with their interval.
 
-    Copies of a replayed trade agree in series and time, so they fall in the same interval: the
-    replay removal and the bar aggregation share one hash partitioning on
-    ``(ticker, exchange, interval)`` and the trades are shuffled once.
+    The replay removal shuffles the trades once on ``tick_id``; ``WindowGroupLimit`` drops later
+    copies before that exchange. The bar aggregation that follows is partial on each task, so the
+    second shuffle only moves per-interval partial aggregates.
     """
-    t = ticks.where(F.col("price").isNotNull() & F.col("size").isNotNull()).select(
+    t = ticks.where(F.col("price").isNotNull() & F.col("size").isNotNull())
+    w = Window.partitionBy("tick_id").orderBy(
+        "recv_at", "ts", "ticker", "exchange", "price", "size"
+    )
+    first = t.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    return first.select(
         "tick_id",
         "ticker",
         "exchange",
@@ -34,7 +39,6 @@ def clean_ticks(ticks: DataFrame, interval: str) -> DataFrame:
         "size",
         bucket_start("ts", interval).alias("timestamp"),
     )
-    return t.repartition(*BAR_GROUP).dropDuplicates([*BAR_GROUP, "tick_id"])
 
 
 def bar_aggregates():
