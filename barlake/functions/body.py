@@ -30,31 +30,38 @@ def parse_body(body: Column | str) -> Column:
     return F.try_parse_json(b)
 
 
-def _top_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>")
-
-
-def _first_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$[0]", "map<string,variant>")
+# The fields of a raw bar, each kept as a variant until it is checked and typed.
+RAW_BAR = (
+    "array<struct<date:variant,timestamp:variant,open:variant,high:variant,low:variant,"
+    "close:variant,volume:variant,volumeNotional:variant,tradesDone:variant>>"
+)
 
 
 def price_data(v: Column) -> Column:
-    """``priceData`` of the first envelope as an array of variants (NULL if not an array)."""
-    return F.try_variant_get(v, "$[0].priceData", "array<variant>")
+    """``priceData`` of the first envelope as raw bars (NULL when it is not an array).
+
+    One cast navigates the parsed reply once; an element that is not an object becomes a NULL
+    bar, so it still counts as a bar without a time.
+    """
+    return F.try_variant_get(v, "$[0].priceData", RAW_BAR)
 
 
 def body_class(v: Column) -> Column:
-    """Class of a parsed reply, one of :data:`BODY_CLASSES`."""
-    top = _top_object(v)
-    first = _first_object(v)
-    raw = F.try_variant_get(v, "$[0].priceData", "variant")
-    arr = price_data(v)
-    missing = raw.isNull() | F.is_variant_null(raw) | (arr.isNotNull() & (F.size(arr) == 0))
+    """Class of a parsed reply, one of :data:`BODY_CLASSES`.
+
+    Each test looks at a fixed path of the parsed value, so classifying does not walk the bars.
+    """
+    top = F.try_variant_get(v, "$", "struct<error:variant>")
+    first = F.try_variant_get(v, "$[0]", "struct<priceData:variant>")
+    pd = first["priceData"]
+    empty_array = F.try_variant_get(v, "$[0].priceData[0]", "variant").isNull() & F.try_variant_get(
+        pd, "$", "array<variant>"
+    ).isNotNull()
     return (
         F.when(v.isNull(), F.lit(API_ERROR))
-        .when(top.isNotNull() & F.map_contains_key(top, F.lit("error")), F.lit(API_ERROR))
+        .when(top["error"].isNotNull(), F.lit(API_ERROR))
         .when(first.isNull(), F.lit(INVALID_FORMAT))
-        .when(missing, F.lit(NO_PRICE_DATA))
+        .when(pd.isNull() | F.is_variant_null(pd) | empty_array, F.lit(NO_PRICE_DATA))
         .otherwise(F.lit(OK))
     )
 
@@ -69,41 +76,35 @@ def _is_number(x: Column) -> Column:
     return t.isin(_NUMERIC) | t.startswith("DECIMAL")
 
 
-def _number(e: Column, field: str) -> Column:
-    x = F.try_variant_get(e, f"$.{field}", "variant")
+def _number(x: Column) -> Column:
+    """A JSON number as double; NULL when missing, null or not a number."""
     return F.when(_is_number(x), F.try_variant_get(x, "$", "double"))
 
 
-def _whole_number(e: Column, field: str) -> Column:
-    x = F.try_variant_get(e, f"$.{field}", "variant")
+def _whole_number(x: Column) -> Column:
+    """A JSON number without fractional part as bigint (``75.0`` gives 75), else NULL."""
     d = F.try_variant_get(x, "$", "double")
-    whole = _is_number(x) & (d == F.floor(d))
-    return F.when(whole, F.try_variant_get(x, "$", "bigint"))
+    return F.when(_is_number(x) & (d == F.floor(d)), F.try_variant_get(x, "$", "bigint"))
 
 
-def bar_time(e: Column) -> Column:
+def bar_time(b: Column) -> Column:
     """UTC instant of a raw bar: ``date`` when given and non-empty, else ``timestamp``.
 
     The text is read as ISO-8601; an offset or ``Z`` fixes the instant. An unreadable ``date`` is
     not replaced by ``timestamp``; it gives NULL.
     """
-    date_text = F.try_variant_get(e, "$.date", "string")
-    ts_text = F.try_variant_get(e, "$.timestamp", "string")
+    date_text = F.try_variant_get(b["date"], "$", "string")
+    ts_text = F.try_variant_get(b["timestamp"], "$", "string")
     text = F.when(date_text.isNotNull() & (date_text != F.lit("")), date_text).otherwise(ts_text)
     return text.try_cast("timestamp")
 
 
-def typed_bar(e: Column) -> Column:
-    """A raw bar variant as a typed struct; numbers that are not JSON numbers become NULL."""
+def typed_bar(b: Column) -> Column:
+    """A raw bar as a typed struct; values that are not JSON numbers become NULL."""
     return F.struct(
-        bar_time(e).alias("timestamp"),
-        _number(e, "open").alias("open"),
-        _number(e, "high").alias("high"),
-        _number(e, "low").alias("low"),
-        _number(e, "close").alias("close"),
-        _number(e, "volume").alias("volume"),
-        _number(e, "volumeNotional").alias("volumeNotional"),
-        _whole_number(e, "tradesDone").alias("tradesDone"),
+        bar_time(b).alias("timestamp"),
+        *[_number(b[c]).alias(c) for c in ("open", "high", "low", "close", "volume", "volumeNotional")],
+        _whole_number(b["tradesDone"]).alias("tradesDone"),
     )
 
 

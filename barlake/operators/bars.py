@@ -58,19 +58,20 @@ def parse_landings(landed: DataFrame, *, latest_only: bool = True) -> DataFrame:
     )
 
 
-def flatten_bars(parsed: DataFrame) -> DataFrame:
+def flatten_bars(parsed: DataFrame, *, accepted_only: bool = False) -> DataFrame:
     """One row per bar of each ok landing, with its 0-based position in the body.
 
-    Output: ``request_id, pos, ticker, exchange, landed_at, accepted`` and the bar values.
+    Output: ``request_id, pos, ticker, exchange, landed_at`` and the bar values. Rows are chosen by
+    exploding a NULL array for the other landings rather than by a filter, so the optimizer has no
+    predicate to push beneath the parse (which would evaluate it twice).
     """
-    ok = parsed.where(F.col("class") == OK)
-    exploded = ok.select(
+    keep = F.col("accepted") if accepted_only else F.col("class") == OK
+    exploded = parsed.select(
         "request_id",
         "ticker",
         "exchange",
         "landed_at",
-        "accepted",
-        F.posexplode("bars").alias("pos", "bar"),
+        F.posexplode(F.when(keep, F.col("bars"))).alias("pos", "bar"),
     )
     return exploded.select(
         "request_id",
@@ -78,14 +79,13 @@ def flatten_bars(parsed: DataFrame) -> DataFrame:
         "ticker",
         "exchange",
         "landed_at",
-        "accepted",
         *[F.col("bar")[c].alias(c) for c in BAR_VALUES],
     )
 
 
 def accepted_bars(parsed: DataFrame) -> DataFrame:
     """Bars of accepted requests only, each placed in its UTC month."""
-    return assign_month(flatten_bars(parsed.where("accepted")).drop("accepted"))
+    return assign_month(flatten_bars(parsed, accepted_only=True))
 
 
 def assign_month(bars: DataFrame, ts: str = "timestamp") -> DataFrame:

@@ -36,7 +36,7 @@ class EmptyBatchError(ValueError):
     """Raised when a write is asked to store a batch without bars."""
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -44,7 +44,7 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str) -> None:
     """Rewrite a control table in one pass; safe when ``df`` was computed from ``path`` itself."""
-    write_table(_materialize(df), path, mode="overwrite")
+    write_table(materialize(df), path, mode="overwrite")
 
 
 # ---------------------------------------------------------------- store writes
@@ -85,7 +85,7 @@ def write_new_months(spark: SparkSession, root: str, bars: DataFrame) -> list[tu
     """Write bars into an empty store, one row per bar key (latest write wins), sorted by time."""
     prepare(spark)
     winners = bar_ops.dedup_latest(bar_ops.assign_month(bars.drop("year", "month")))
-    winners = _materialize(winners)
+    winners = materialize(winners)
     keys = store.month_keys(winners)
     if not keys:
         raise EmptyBatchError("No data to save")
@@ -143,9 +143,9 @@ def ingest(
     the ingest.
     """
     prepare(spark)
-    parsed = _materialize(bar_ops.parse_landings(landed))
-    accepted = _materialize(bar_ops.accepted_bars(parsed))
-    counts = _materialize(ledger.batch_month_counts(accepted))
+    parsed = materialize(bar_ops.parse_landings(landed))
+    accepted = materialize(bar_ops.accepted_bars(parsed))
+    counts = materialize(ledger.batch_month_counts(accepted))
     keys = store.month_keys(counts)
 
     if quarantine_path:
@@ -268,11 +268,11 @@ def archive_pending(
     due = ledger.older_than(
         ledger.pending_archive(progress, assets, max_attempts), months_old, now.date()
     )
-    due = _materialize(due)
+    due = materialize(due)
     if due.isEmpty():
         return ArchiveResult(0, "", None, None)
     months = due.select(*MONTH_KEY, (F.col("archive_attempts") + 1).alias("attempt_no"))
-    attempts = _materialize(copy_months(spark, root, archive_root, months, now))
+    attempts = materialize(copy_months(spark, root, archive_root, months, now))
     new_progress = ledger.apply_attempts(progress, attempts)
     if ledger_path:
         replace_table(new_progress, ledger_path)
@@ -345,8 +345,8 @@ def collect(
 
     ids = requests.select("request_id")
     landed_ids = landed.join(ids, "request_id", "left_semi")
-    parsed = _materialize(bar_ops.parse_landings(landed_ids))
-    outcomes = _materialize(ledger.run_outcomes(requests.select("request_id", *SERIES), parsed))
+    parsed = materialize(bar_ops.parse_landings(landed_ids))
+    outcomes = materialize(ledger.run_outcomes(requests.select("request_id", *SERIES), parsed))
     done = outcomes.where(F.col("status") == ledger.COMPLETED).select("request_id")
     to_ingest = landed_ids.join(done, "request_id", "left_semi")
 
@@ -378,7 +378,7 @@ def append_run_log(
     parsed = bar_ops.parse_landings(landed.join(todo.select("request_id"), "request_id", "left_semi"))
     outcomes = ledger.run_outcomes(todo, parsed)
     rows = ledger.run_rows(outcomes, req_ops.lookback_start(today, months_back), today, now)
-    write_table(_materialize(rows), runs_path, mode="append")
+    write_table(materialize(rows), runs_path, mode="append")
 
 
 def sync_watchlist(
@@ -396,7 +396,7 @@ def sync_watchlist(
     ``unchanged`` rows.
     """
     prepare(spark)
-    actions = _materialize(
+    actions = materialize(
         assets_ops.sync_actions(assets, watchlist, remove_orphans=remove_orphans)
     )
     if assets_path:

@@ -175,8 +175,12 @@ def dedup_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged_touched(spark, folder) -> DataFrame:
-    """The touched months after merging accepted deliveries into the stored rows (no write)."""
-    accepted = _accepted(spark, folder)
+    """The touched months after merging accepted deliveries into the stored rows (no write).
+
+    The accepted bars are used twice (month list and merge), so they are checkpointed once
+    instead of parsing the bodies twice.
+    """
+    accepted = jobs.materialize(_accepted(spark, folder))
     touched = accepted.select(*MONTH_KEY).distinct()
     stored = _stored(spark, folder).join(touched, MONTH_KEY, "left_semi")
     return bar_ops.merge_months(accepted, stored)
