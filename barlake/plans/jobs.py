@@ -143,8 +143,9 @@ def ingest(
     the ingest.
     """
     prepare(spark)
+    # The replies are parsed once; the accepted bars are exploded from the checkpointed parse.
     parsed = materialize(bar_ops.parse_landings(landed))
-    accepted = materialize(bar_ops.accepted_bars(parsed))
+    accepted = bar_ops.accepted_bars(parsed)
     counts = materialize(ledger.batch_month_counts(accepted))
     keys = store.month_keys(counts)
 

@@ -45,8 +45,41 @@ def month_keys(months: DataFrame) -> list[tuple]:
     return [tuple(r) for r in months.select(*MONTH_KEY).distinct().collect()]
 
 
+def _sql_string(value: str) -> str:
+    """A Spark SQL string literal for any text: every character but ASCII letters and digits is
+    written as a ``\\uXXXX`` escape (UTF-16 code units), so no text can break out of the quotes."""
+    out = []
+    for ch in value:
+        if ch.isascii() and ch.isalnum():
+            out.append(ch)
+        else:
+            units = ch.encode("utf-16-be")
+            out.extend(f"\\u{units[i]:02x}{units[i + 1]:02x}" for i in range(0, len(units), 2))
+    return "'" + "".join(out) + "'"
+
+
 def month_predicate(keys: Iterable[tuple]) -> Column:
-    """A predicate on the month-key columns only, so Spark can prune partitions with it."""
+    """A predicate on the month-key columns only, so Spark can prune partitions with it.
+
+    It is sent to Spark as one SQL expression; the optimizer turns the literal list into a hashed
+    ``InSet``, so checking a partition costs the same whatever the number of months.
+    """
+    keys = list(keys)
+    items = [
+        f"named_struct('ticker', {_sql_string(t)}, 'exchange', {_sql_string(e)}, "
+        f"'year', {int(y)}, 'month', {int(m)})"
+        for t, e, y, m in keys
+    ]
+    if not items:
+        return F.lit(False)
+    active = SparkSession.getActiveSession()
+    if active is not None and active.conf.get("spark.sql.parser.escapedStringLiterals", "false") == "true":
+        return _column_predicate(keys)
+    return F.expr(f"struct(ticker, exchange, year, month) IN ({', '.join(items)})")
+
+
+def _column_predicate(keys: Iterable[tuple]) -> Column:
+    """The same predicate built from Column literals (one call per value; for small lists)."""
     literals = [
         F.struct(
             F.lit(t).alias("ticker"),
@@ -56,8 +89,6 @@ def month_predicate(keys: Iterable[tuple]) -> Column:
         )
         for t, e, y, m in keys
     ]
-    if not literals:
-        return F.lit(False)
     return F.struct(*[F.col(c) for c in MONTH_KEY]).isin(literals)
 
 
