@@ -1,10 +1,11 @@
 """Maintain one-minute bars from a live trade feed.
 
 Trades arrive in receipt order; a trade received days after its trade time still changes its
-minute's bar, since there is no watermark. Replayed trades are removed by Spark's streaming
-deduplication on ``tick_id``; without a watermark its state keeps every trade id ever seen, which
-is what makes a replay arriving in a later batch count once (use the RocksDB state store provider
-for large feeds).
+minute's bar, since there is no watermark. A streaming aggregation keyed by ``tick_id`` keeps the
+earliest received copy of every trade (its state holds one row per trade id ever seen, so use the
+RocksDB state store provider for large feeds). Each copy carries the time of the micro-batch that
+brought it; a batch applies a trade only when its earliest copy came in that batch, so a replay
+arriving later counts once, and of several copies arriving together the earliest wins.
 
 Bars are kept in a month-partitioned table together with the keys of their open and close trades,
 so a batch's partial bars can be combined with the stored ones exactly: open and close by
@@ -155,13 +156,24 @@ def resample_stream(
     trades = (
         reader.parquet(landing)
         .where(F.col("price").isNotNull() & F.col("size").isNotNull())
-        .dropDuplicates(["tick_id"])
+        .withColumn("_arrived", F.current_timestamp())
+    )
+    copy = F.struct("recv_at", "ts", "ticker", "exchange", "price", "size", "_arrived")
+    firsts = trades.groupBy("tick_id").agg(
+        F.min(copy).alias("_first"), F.max("_arrived").alias("_latest")
     )
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        merge_trades(batch, batch_id, root, interval)
-
-    writer = trades.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+        new = batch.where(F.col("_first._arrived") == F.col("_latest")).select(
+            "tick_id", "_first.ticker", "_first.exchange", "_first.ts", "_first.price", "_first.size"
+        )
+        merge_trades(new, batch_id, root, interval)
+
+    writer = (
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(run)
+        .option("checkpointLocation", checkpoint)
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
