@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.body import OK, body_class, envelopes, parse_body
@@ -176,3 +176,25 @@ def untracked_series(stored: DataFrame, assets: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_bar"),
     )
     return g.join(assets.select(*SERIES), SERIES, "left_anti")
+
+
+def minute_gaps(stored: DataFrame) -> DataFrame:
+    """Runs of missing minutes inside each stored folder month, between its first and last bar.
+
+    One row per run: the first and last missing minute and how many minutes are missing. The
+    window runs per folder month, which holds at most one row per minute of the month, so no task
+    ever sees more than a month of one series.
+    """
+    minutes = stored.select(
+        *MONTH_KEY, F.date_trunc("minute", "timestamp").alias("minute")
+    ).distinct()
+    w = Window.partitionBy(*MONTH_KEY).orderBy("minute")
+    stepped = minutes.withColumn("_prev", F.lag("minute").over(w))
+    step = (F.unix_seconds("minute") - F.unix_seconds("_prev")) / 60
+    gaps = stepped.where(F.col("_prev").isNotNull() & (step > 1))
+    return gaps.select(
+        *MONTH_KEY,
+        (F.col("_prev") + F.expr("INTERVAL 1 MINUTE")).alias("gap_start"),
+        (F.col("minute") - F.expr("INTERVAL 1 MINUTE")).alias("gap_end"),
+        (step - 1).cast("bigint").alias("missing_minutes"),
+    )

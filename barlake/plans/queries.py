@@ -98,6 +98,11 @@ def untracked_store_series(spark: SparkSession, folder: str) -> DataFrame:
     return audit.untracked_series(_stored(spark, folder), _t(spark, folder, "tracked_assets"))
 
 
+def stored_minute_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing minutes inside each stored month, to request the holes again."""
+    return audit.minute_gaps(_stored(spark, folder))
+
+
 def repair_store_months(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the store with one bar per minute, each in its own month, sorted by time."""
     root = f"{run_folder(spark, 'repair')}/store"
