@@ -20,7 +20,6 @@ from barlake.operators import bars as bar_ops
 from barlake.operators import ledger
 from barlake.operators import requests as req_ops
 from barlake.schemas import (
-    ATTEMPT_COLUMNS,
     MONTH_KEY,
     PROGRESS_SCHEMA,
     RUN_SCHEMA,
@@ -403,7 +402,3 @@ def sync_watchlist(
     if assets_path:
         replace_table(assets_ops.apply_sync(assets, actions, now), assets_path)
     return actions, assets_ops.sync_report(actions)
-
-
-def attempts_frame(attempts: DataFrame) -> DataFrame:
-    return attempts.select(*ATTEMPT_COLUMNS)

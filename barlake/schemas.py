@@ -59,8 +59,6 @@ PROGRESS_SCHEMA = (
     "last_attempt_at timestamp, archive_error string, created_at timestamp, updated_at timestamp"
 )
 
-ATTEMPT_COLUMNS = [*MONTH_KEY, "attempt_no", "success", "error", "attempted_at"]
-
 RUN_COLUMNS = [
     "request_id",
     "ticker",

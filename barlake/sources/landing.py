@@ -31,7 +31,6 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     files = (
         spark.read.schema("value string, request_id bigint, ticker string, exchange string")
         .text(path, wholetext=True)
-        .withColumn("_file", F.col("_metadata.file_path"))
         .withColumn("landed_at", F.col("_metadata.file_modification_time"))
     )
     return files.select(
