@@ -182,12 +182,11 @@ def minute_gaps(stored: DataFrame) -> DataFrame:
     """Runs of missing minutes inside each stored folder month, between its first and last bar.
 
     One row per run: the first and last missing minute and how many minutes are missing. The
-    window runs per folder month, which holds at most one row per minute of the month, so no task
-    ever sees more than a month of one series.
+    window runs per folder month, so no task ever sees more than a month of one series. Repeated
+    minutes are not removed first: a repeat steps by zero minutes and never opens a run, so the
+    rows need only the one shuffle the window makes.
     """
-    minutes = stored.select(
-        *MONTH_KEY, F.date_trunc("minute", "timestamp").alias("minute")
-    ).distinct()
+    minutes = stored.select(*MONTH_KEY, F.date_trunc("minute", "timestamp").alias("minute"))
     w = Window.partitionBy(*MONTH_KEY).orderBy("minute")
     stepped = minutes.withColumn("_prev", F.lag("minute").over(w))
     step = (F.unix_seconds("minute") - F.unix_seconds("_prev")) / 60

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.body import API_ERROR, INVALID_FORMAT, NO_PRICE_DATA, OK
 from barlake.functions.dates import present
-from barlake.functions.layout import month_age, month_local_path, month_object_key
+from barlake.functions.layout import month_age, minutes_in_month, month_local_path, month_object_key
 from barlake.schemas import MONTH_KEY, PROGRESS_COLUMNS, RUN_COLUMNS, SERIES
 
 MAX_ATTEMPTS = 3
@@ -293,6 +293,45 @@ def reconcile(progress: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def stored_minutes(stored: DataFrame) -> DataFrame:
+    """Distinct stored minutes per folder month, counting only bars that fall in that month.
+
+    A bar filed under the wrong month does not count for it, so it cannot make a month look
+    complete. ``(month key, minute)`` pairs are made distinct map-side before the shuffle.
+    """
+    minute = F.date_trunc("minute", "timestamp")
+    own = (F.year("timestamp") == F.col("year")) & (F.month("timestamp") == F.col("month"))
+    pairs = stored.where(own).select(*MONTH_KEY, minute.alias("minute")).distinct()
+    return pairs.groupBy(*MONTH_KEY).agg(F.count(F.lit(1)).cast("bigint").alias("stored_minutes"))
+
+
+def complete_months(
+    progress: DataFrame, stored: DataFrame, as_of: dt.date, now: dt.datetime
+) -> DataFrame:
+    """The ledger with ``is_month_complete`` taken from the store, plus ``stored_minutes``.
+
+    A month is complete when it lies before the month of ``as_of`` and the store holds a bar for
+    every minute of it. Rows whose flag changes get ``updated_at = now``; all other columns are
+    kept. Both sides are one row per month key before the join.
+    """
+    counts = stored_minutes(stored)
+    j = progress.select(*PROGRESS_COLUMNS).join(counts, MONTH_KEY, "left")
+    minutes = F.coalesce(F.col("stored_minutes"), F.lit(0)).cast("bigint")
+    complete = (month_age("year", "month", as_of) >= 1) & (
+        minutes == minutes_in_month("year", "month")
+    )
+    complete = F.coalesce(complete, F.lit(False))
+    changed = complete != F.coalesce(F.col("is_month_complete"), F.lit(False))
+    cols = {
+        "is_month_complete": complete,
+        "updated_at": F.when(changed, _ts(now)).otherwise(F.col("updated_at")),
+    }
+    return j.select(
+        *[cols.get(c, F.col(c)).alias(c) for c in PROGRESS_COLUMNS],
+        minutes.alias("stored_minutes"),
+    )
+
+
 # ---------------------------------------------------------------- run log
 
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import is_valid_date, parse_date, present
-from barlake.schemas import FINISHED_STATUSES
+from barlake.operators.assets import ordered_ranks
+from barlake.schemas import FINISHED_STATUSES, MONTH_KEY, SERIES
 
 # Error texts of request validation, in the order the checks run.
 TICKER_REQUIRED = "Ticker symbol is required"
@@ -135,3 +136,54 @@ def plan_requests(series: DataFrame, *, after: int, window: str = "backfill", as
     return new_request_ids(w, after).select(
         "request_id", "ticker", "exchange", "start_date", "end_date", "specific_date"
     )
+
+
+def gap_requests(gaps: DataFrame, series: DataFrame, *, after: int) -> DataFrame:
+    """One request per span of days holding missing minutes of a series in ``series``.
+
+    ``gaps`` has one row per run of missing minutes inside a month (month key, ``gap_start``,
+    ``gap_end``, ``missing_minutes``). Runs of the same month whose UTC days touch or overlap are
+    merged into one day window, so a day is asked for once. The window runs per month key, which
+    holds at most one run per two minutes of the month. ``start_date`` and ``end_date`` are
+    ``YYYY-MM-DD`` texts; ``specific_date`` is NULL. Request ids follow ``after`` in the order of
+    series and start day, so planning the same gaps twice gives the same ids.
+    """
+    g = gaps.join(series.select(*SERIES).distinct(), SERIES, "left_semi")
+    days = g.select(
+        *MONTH_KEY,
+        "gap_start",
+        F.to_date("gap_start").alias("_first"),
+        F.to_date("gap_end").alias("_last"),
+        "missing_minutes",
+    )
+    w = Window.partitionBy(*MONTH_KEY).orderBy("gap_start")
+    opens = F.coalesce(F.col("_first") > F.date_add(F.lag("_last").over(w), 1), F.lit(True))
+    spans = days.withColumn("_open", opens.cast("int")).withColumn(
+        "_span", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    merged = spans.groupBy(*MONTH_KEY, "_span").agg(
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.count(F.lit(1)).cast("bigint").alias("gaps"),
+        F.sum("missing_minutes").cast("bigint").alias("missing_minutes"),
+    )
+    out = merged.select(
+        "ticker",
+        "exchange",
+        F.date_format("_first", "yyyy-MM-dd").alias("start_date"),
+        F.date_format("_last", "yyyy-MM-dd").alias("end_date"),
+        F.lit(None).cast("string").alias("specific_date"),
+        "gaps",
+        "missing_minutes",
+    )
+    ranked = ordered_ranks(out, ["ticker", "exchange", "start_date"], "_rank")
+    return ranked.select(
+        (F.lit(int(after)) + F.col("_rank")).cast("bigint").alias("request_id"),
+        "ticker",
+        "exchange",
+        "start_date",
+        "end_date",
+        "specific_date",
+        "gaps",
+        "missing_minutes",
+    )

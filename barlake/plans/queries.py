@@ -103,6 +103,20 @@ def stored_minute_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return audit.minute_gaps(_stored(spark, folder))
 
 
+def gap_refill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests for the days holding missing minutes of active series, for the outside fetcher."""
+    gaps = audit.minute_gaps(_stored(spark, folder))
+    active = assets_ops.active_assets(_t(spark, folder, "tracked_assets"))
+    return req_ops.gap_requests(gaps, active, after=_issued_max(spark, folder))
+
+
+def month_complete_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with each month's completeness flag set from the minutes the store holds."""
+    return ledger.complete_months(
+        _t(spark, folder, "month_progress"), _stored(spark, folder), AS_OF, NOW
+    )
+
+
 def repair_store_months(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the store with one bar per minute, each in its own month, sorted by time."""
     root = f"{run_folder(spark, 'repair')}/store"

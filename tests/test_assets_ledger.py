@@ -133,3 +133,46 @@ def test_fail_fail_succeed(spark):
 def test_archive_summary_empty(spark):
     s = L.archive_summary(spark.createDataFrame([], ATTEMPTS)).first()
     assert (s["archived"], s["failed"], s["failures"]) == (0, 0, "")
+
+
+def _minutes(spark, ticker, year, month, first, n, folder_month=None):
+    """``n`` stored bars, one per minute from ``first``, filed under ``(year, folder_month)``."""
+    start = int(first.timestamp())
+    return spark.range(n).select(
+        F.lit(ticker).alias("ticker"),
+        F.lit("x").alias("exchange"),
+        F.lit(year).alias("year"),
+        F.lit(folder_month or month).alias("month"),
+        F.timestamp_seconds(F.lit(start) + F.col("id") * 60).alias("timestamp"),
+    )
+
+
+def test_month_complete_needs_every_minute_of_a_past_month(spark):
+    utc = dt.timezone.utc
+    feb, mar = dt.datetime(2023, 2, 1, tzinfo=utc), dt.datetime(2023, 3, 1, tzinfo=utc)
+    stored = (
+        _minutes(spark, "A", 2023, 2, feb, 28 * 1440)
+        .unionByName(_minutes(spark, "A", 2023, 2, feb, 10))
+        .unionByName(_minutes(spark, "A", 2023, 3, mar, 31 * 1440 - 1))
+        # a February bar filed under March does not fill March's last minute
+        .unionByName(_minutes(spark, "A", 2023, 2, feb, 1, folder_month=3))
+        .unionByName(_minutes(spark, "B", 2025, 1, dt.datetime(2025, 1, 1, tzinfo=utc), 14 * 1440))
+    )
+    p = progress(spark, [
+        ("A", "x", 2023, 2, False, 0, "data/a"),
+        ("A", "x", 2023, 3, False, 0, "data/b"),
+        ("A", "x", 2023, 4, False, 0, "data/c"),
+        ("B", "x", 2025, 1, False, 0, "data/d"),
+    ]).withColumn("is_month_complete", F.col("month") == 4)
+    out = {(r["ticker"], r["month"]): r for r in L.complete_months(p, stored.repartition(4), dt.date(2025, 1, 15), NOW).collect()}
+    assert len(out) == 4
+    feb_row = out[("A", 2)]
+    assert (feb_row["is_month_complete"], feb_row["stored_minutes"]) == (True, 28 * 1440)
+    assert feb_row["updated_at"] == NOW.replace(tzinfo=None)
+    assert (out[("A", 3)]["is_month_complete"], out[("A", 3)]["stored_minutes"]) == (False, 31 * 1440 - 1)
+    assert out[("A", 3)]["updated_at"] == OLD.replace(tzinfo=None)
+    # the flag was set, but the store holds nothing for the month: it is cleared
+    assert (out[("A", 4)]["is_month_complete"], out[("A", 4)]["stored_minutes"]) == (False, 0)
+    assert out[("A", 4)]["updated_at"] == NOW.replace(tzinfo=None)
+    # the month of the clock is never complete
+    assert out[("B", 1)]["is_month_complete"] is False

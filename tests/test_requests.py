@@ -62,3 +62,26 @@ def test_planned_ids_are_new_and_unique(spark):
     assert len(set(ids)) == 3 and min(ids) > 500
     assert {r["start_date"] for r in out} == {"2012-01-01"}
     assert all(r["end_date"] is None and r["specific_date"] is None for r in out)
+
+
+def test_gap_requests_merge_touching_days_within_a_month(spark):
+    def ts(*a):
+        return dt.datetime(*a, tzinfo=dt.timezone.utc)
+
+    gaps = spark.createDataFrame([
+        ("A", "x", 2024, 1, ts(2024, 1, 3, 10, 0), ts(2024, 1, 3, 10, 4), 5),
+        ("A", "x", 2024, 1, ts(2024, 1, 3, 23, 58), ts(2024, 1, 4, 0, 1), 4),
+        ("A", "x", 2024, 1, ts(2024, 1, 5, 12, 0), ts(2024, 1, 5, 12, 0), 1),
+        ("A", "x", 2024, 1, ts(2024, 1, 9, 1, 0), ts(2024, 1, 9, 1, 1), 2),
+        ("A", "x", 2024, 2, ts(2024, 2, 1, 0, 1), ts(2024, 2, 1, 0, 1), 1),
+        ("Q", "x", 2024, 1, ts(2024, 1, 3, 10, 0), ts(2024, 1, 3, 10, 4), 5),
+    ], "ticker string, exchange string, year int, month int, gap_start timestamp, gap_end timestamp, missing_minutes bigint")
+    active = spark.createDataFrame([("A", "x"), ("A", "x")], "ticker string, exchange string")
+    out = req.gap_requests(gaps.repartition(3), active, after=100).orderBy("request_id").collect()
+    got = [(r["request_id"], r["start_date"], r["end_date"], r["gaps"], r["missing_minutes"]) for r in out]
+    assert got == [
+        (101, "2024-01-03", "2024-01-05", 3, 10),
+        (102, "2024-01-09", "2024-01-09", 1, 2),
+        (103, "2024-02-01", "2024-02-01", 1, 1),
+    ]
+    assert all(r["ticker"] == "A" and r["specific_date"] is None for r in out)
