@@ -132,6 +132,7 @@ def ingest(
     quarantine_path: str | None = None,
     summary_path: str | None = None,
     archive_root: str | None = None,
+    parsed: DataFrame | None = None,
 ) -> IngestResult:
     """Parse landed replies, accept or reject each request whole, and merge accepted bars.
 
@@ -139,11 +140,11 @@ def ingest(
     their reason and never stop the job. The touched months are rewritten, then the ledger gets a
     fresh row per touched month. With ``archive_root`` every touched month is also copied to the
     archive at once and the copy is recorded on its fresh ledger row; a failed copy does not fail
-    the ingest.
+    the ingest. A caller that has already parsed ``landed`` passes the parse as ``parsed``.
     """
     prepare(spark)
     # The replies are parsed once; the accepted bars are exploded from the checkpointed parse.
-    parsed = materialize(bar_ops.parse_landings(landed))
+    parsed = materialize(parsed if parsed is not None else bar_ops.parse_landings(landed))
     accepted = bar_ops.accepted_bars(parsed)
     counts = materialize(ledger.batch_month_counts(accepted))
     keys = store.month_keys(counts)
@@ -353,7 +354,13 @@ def collect(
     result = None
     if not done.isEmpty():
         result = ingest(
-            spark, root, to_ingest, now, progress=progress, ledger_path=ledger_path
+            spark,
+            root,
+            to_ingest,
+            now,
+            progress=progress,
+            ledger_path=ledger_path,
+            parsed=parsed.join(done, "request_id", "left_semi"),
         )
     rows = ledger.run_rows(outcomes, start, today, now)
     if runs_path:
