@@ -187,3 +187,35 @@ def gap_requests(gaps: DataFrame, series: DataFrame, *, after: int) -> DataFrame
         "gaps",
         "missing_minutes",
     )
+
+
+def watchlist_backfill(series: DataFrame, first_entries: DataFrame, *, after: int) -> DataFrame:
+    """Full-history requests that start where the watchlist says, one per series in ``series``.
+
+    ``first_entries`` holds the first watchlist entry of each exact ticker (``ticker,
+    start_date``), as a ticker's settings are looked up by ticker alone. A valid start date is
+    written zero-padded; a missing or invalid one falls back to the full-history start.
+    ``start_source`` tells which was used. Request ids follow ``after`` in series order, so
+    planning twice gives the same ids.
+    """
+    starts = first_entries.select("ticker", F.col("start_date").alias("_wanted"))
+    j = series.select(*SERIES).distinct().join(starts, "ticker", "left")
+    given = parse_date("_wanted")
+    planned = j.select(
+        *SERIES,
+        F.coalesce(F.date_format(given, "yyyy-MM-dd"), F.lit(BACKFILL_START)).alias("start_date"),
+        F.lit(None).cast("string").alias("end_date"),
+        F.lit(None).cast("string").alias("specific_date"),
+        F.when(given.isNotNull(), F.lit("watchlist")).otherwise(F.lit("default")).alias(
+            "start_source"
+        ),
+    )
+    ranked = ordered_ranks(planned, SERIES, "_rank")
+    return ranked.select(
+        (F.lit(int(after)) + F.col("_rank")).cast("bigint").alias("request_id"),
+        *SERIES,
+        "start_date",
+        "end_date",
+        "specific_date",
+        "start_source",
+    )

@@ -553,6 +553,13 @@ def plan_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
     return req_ops.plan_requests(active, after=_issued_max(spark, folder), window="backfill")
 
 
+def watchlist_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-history requests for every active series, starting on its watchlist start date."""
+    active = assets_ops.active_assets(_t(spark, folder, "tracked_assets"))
+    first = assets_ops.first_watchlist_entry(_t(spark, folder, "watchlist"))
+    return req_ops.watchlist_backfill(active, first, after=_issued_max(spark, folder))
+
+
 def plan_refresh_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Look-back requests for every active tracked series."""
     active = assets_ops.active_assets(_t(spark, folder, "tracked_assets"))

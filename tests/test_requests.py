@@ -85,3 +85,30 @@ def test_gap_requests_merge_touching_days_within_a_month(spark):
         (103, "2024-02-01", "2024-02-01", 1, 1),
     ]
     assert all(r["ticker"] == "A" and r["specific_date"] is None for r in out)
+
+
+def test_watchlist_backfill_takes_the_first_valid_start(spark):
+    from barlake.operators.assets import first_watchlist_entry
+
+    # A made-up watchlist: a ticker listed twice, an unpadded, an impossible and a padded date.
+    watchlist = spark.createDataFrame([
+        (3, "A", "y", "2020-01-01"),
+        (1, "A", "x", "2023-6-1"),
+        (2, "B", "x", "2023-02-29"),
+        (4, "C", "x", " 2023-01-01"),
+        (5, "D", "x", None),
+    ], "pos bigint, ticker string, exchange string, start_date string")
+    series = spark.createDataFrame(
+        [("A", "x"), ("A", "y"), ("B", "x"), ("C", "x"), ("E", "x"), ("E", "x")],
+        "ticker string, exchange string",
+    )
+    out = req.watchlist_backfill(series.repartition(3), first_watchlist_entry(watchlist), after=10)
+    got = [(r["request_id"], r["ticker"], r["exchange"], r["start_date"], r["start_source"])
+           for r in out.orderBy("request_id").collect()]
+    assert got == [
+        (11, "A", "x", "2023-06-01", "watchlist"),
+        (12, "A", "y", "2023-06-01", "watchlist"),
+        (13, "B", "x", "2012-01-01", "default"),
+        (14, "C", "x", "2012-01-01", "default"),
+        (15, "E", "x", "2012-01-01", "default"),
+    ]
