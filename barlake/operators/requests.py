@@ -146,7 +146,7 @@ def gap_requests(gaps: DataFrame, series: DataFrame, *, after: int) -> DataFrame
     merged into one day window, so a day is asked for once. The window runs per month key, which
     holds at most one run per two minutes of the month. ``start_date`` and ``end_date`` are
     ``YYYY-MM-DD`` texts; ``specific_date`` is NULL. Request ids follow ``after`` in the order of
-    series and start day, so planning the same gaps twice gives the same ids.
+    series, start day and folder month, so planning the same gaps twice gives the same ids.
     """
     g = gaps.join(series.select(*SERIES).distinct(), SERIES, "left_semi")
     days = g.select(
@@ -168,15 +168,15 @@ def gap_requests(gaps: DataFrame, series: DataFrame, *, after: int) -> DataFrame
         F.sum("missing_minutes").cast("bigint").alias("missing_minutes"),
     )
     out = merged.select(
-        "ticker",
-        "exchange",
+        *MONTH_KEY,
         F.date_format("_first", "yyyy-MM-dd").alias("start_date"),
         F.date_format("_last", "yyyy-MM-dd").alias("end_date"),
         F.lit(None).cast("string").alias("specific_date"),
         "gaps",
         "missing_minutes",
     )
-    ranked = ordered_ranks(out, ["ticker", "exchange", "start_date"], "_rank")
+    # A misfiled bar can open a span on a day of another month, so the folder month breaks ties.
+    ranked = ordered_ranks(out, [*SERIES, "start_date", "year", "month"], "_rank")
     return ranked.select(
         (F.lit(int(after)) + F.col("_rank")).cast("bigint").alias("request_id"),
         "ticker",

@@ -26,7 +26,7 @@ opened AS (
   FROM days
 ),
 spans AS (
-  SELECT ticker, exchange, min(first_day) AS d0, max(last_day_) AS d1,
+  SELECT ticker, exchange, year, month, min(first_day) AS d0, max(last_day_) AS d1,
     count(*) AS gaps, sum(missing) AS missing_minutes
   FROM opened GROUP BY ticker, exchange, year, month, span
 ),
@@ -36,7 +36,7 @@ issued AS (
     UNION ALL SELECT max(request_id) FROM collection_runs
     UNION ALL SELECT max(request_id) FROM landed_bodies)
 )
-SELECT CAST((SELECT mx FROM issued) + row_number() OVER (ORDER BY ticker, exchange, strftime(d0, '%Y-%m-%d')) AS BIGINT) AS request_id,
+SELECT CAST((SELECT mx FROM issued) + row_number() OVER (ORDER BY ticker, exchange, d0, year, month) AS BIGINT) AS request_id,
   ticker, exchange,
   strftime(d0, '%Y-%m-%d') AS start_date,
   strftime(d1, '%Y-%m-%d') AS end_date,

@@ -112,3 +112,20 @@ def test_watchlist_backfill_takes_the_first_valid_start(spark):
         (14, "C", "x", "2012-01-01", "default"),
         (15, "E", "x", "2012-01-01", "default"),
     ]
+
+
+def test_gap_requests_number_spans_of_two_folders_on_one_day(spark):
+    def ts(*a):
+        return dt.datetime(*a, tzinfo=dt.timezone.utc)
+
+    # A bar filed under March opens a March-folder gap on the last day of February.
+    gaps = spark.createDataFrame([
+        ("A", "x", 2024, 3, ts(2024, 2, 29, 23, 1), ts(2024, 3, 1, 0, 5), 65),
+        ("A", "x", 2024, 2, ts(2024, 2, 29, 10, 0), ts(2024, 2, 29, 10, 1), 2),
+    ], "ticker string, exchange string, year int, month int, gap_start timestamp, gap_end timestamp, missing_minutes bigint")
+    active = spark.createDataFrame([("A", "x")], "ticker string, exchange string")
+    out = req.gap_requests(gaps, active, after=0).orderBy("request_id").collect()
+    assert [(r["request_id"], r["start_date"], r["end_date"]) for r in out] == [
+        (1, "2024-02-29", "2024-02-29"),
+        (2, "2024-02-29", "2024-03-01"),
+    ]
