@@ -114,18 +114,11 @@ def lookback_window(series: DataFrame, as_of: dt.date, months_back: int = 12) ->
     )
 
 
-def new_request_ids(df: DataFrame, after: int) -> DataFrame:
-    """Give every row a new ``request_id`` larger than ``after`` and unique over ``df``.
+def plan_requests(series: DataFrame, *, after: int, window: str = "backfill", as_of: dt.date | None = None, months_back: int = 12) -> DataFrame:
+    """Request table for the outside fetcher, one row per row of ``series``.
 
-    Ids come from the row's partition and position, so no task sees all rows.
+    Request ids follow ``after`` in series order, so planning twice gives the same ids.
     """
-    return df.withColumn(
-        "request_id", (F.lit(int(after)) + 1 + F.monotonically_increasing_id()).cast("bigint")
-    )
-
-
-def plan_requests(series: DataFrame, *, after: int, window: str = "backfill", as_of: dt.date | None = None, months_back: int = 12) -> DataFrame:
-    """Request table for the outside fetcher, one row per series in ``series``."""
     if window == "backfill":
         w = backfill_window(series)
     else:
@@ -133,8 +126,14 @@ def plan_requests(series: DataFrame, *, after: int, window: str = "backfill", as
             raise ValueError("a look-back window needs as_of")
         w = lookback_window(series, as_of, months_back)
     w = w.withColumn("specific_date", F.lit(None).cast("string"))
-    return new_request_ids(w, after).select(
-        "request_id", "ticker", "exchange", "start_date", "end_date", "specific_date"
+    planned = w.select(*SERIES, "start_date", "end_date", "specific_date")
+    ranked = ordered_ranks(planned, SERIES, "_rank")
+    return ranked.select(
+        (F.lit(int(after)) + F.col("_rank")).cast("bigint").alias("request_id"),
+        *SERIES,
+        "start_date",
+        "end_date",
+        "specific_date",
     )
 
 

@@ -36,7 +36,7 @@ issued AS (
     UNION ALL SELECT max(request_id) FROM collection_runs
     UNION ALL SELECT max(request_id) FROM landed_bodies)
 )
-SELECT CAST((SELECT mx FROM issued) + row_number() OVER (ORDER BY ticker, exchange, d0, year, month) AS BIGINT) AS request_id,
+SELECT CAST((SELECT mx FROM issued) + row_number() OVER (ORDER BY ticker NULLS FIRST, exchange NULLS FIRST, d0 NULLS FIRST, year NULLS FIRST, month NULLS FIRST) AS BIGINT) AS request_id,
   ticker, exchange,
   strftime(d0, '%Y-%m-%d') AS start_date,
   strftime(d1, '%Y-%m-%d') AS end_date,

@@ -18,7 +18,7 @@ issued AS (
     UNION ALL SELECT max(request_id) FROM collection_runs
     UNION ALL SELECT max(request_id) FROM landed_bodies)
 )
-SELECT CAST((SELECT mx FROM issued) + row_number() OVER (ORDER BY ticker, exchange) AS BIGINT) AS request_id,
+SELECT CAST((SELECT mx FROM issued) + row_number() OVER (ORDER BY ticker NULLS FIRST, exchange NULLS FIRST) AS BIGINT) AS request_id,
   ticker, exchange,
   coalesce(strftime(given, '%Y-%m-%d'), '2012-01-01') AS start_date,
   CAST(NULL AS VARCHAR) AS end_date,
