@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.layout import month_local_path
+from barlake.functions.layout import month_age, month_local_path
 from barlake.operators import assets as assets_ops
 from barlake.operators import audit
 from barlake.operators import bars as bar_ops
@@ -195,6 +195,37 @@ def touched_rows(spark: SparkSession, root: str, keys: list[tuple]) -> DataFrame
     return store.read_months(spark, root, keys).select(*STORED_BAR_COLUMNS)
 
 
+def mark_complete_months(
+    spark: SparkSession,
+    root: str,
+    progress: DataFrame,
+    now: dt.datetime,
+    *,
+    ledger_path: str | None = None,
+) -> DataFrame:
+    """Set ``is_month_complete`` on ledger rows of past months the store now holds in full.
+
+    Only past months not yet marked are read, with the store's partition pruning; a marked month
+    is never read again until an ingest rewrites it (which resets its flag). Returns the ledger.
+    """
+    prepare(spark)
+    today = now.date() if now.tzinfo is None else now.astimezone(dt.timezone.utc).date()
+    unmarked = progress.where(
+        ~F.coalesce(F.col("is_month_complete"), F.lit(False))
+        & (month_age("year", "month", today) >= 1)
+    )
+    keys = store.month_keys(unmarked)
+    if not keys:
+        return progress
+    stored = store.read_months(spark, root, keys)
+    checked = ledger.complete_months(unmarked, stored, today, now).drop("stored_minutes")
+    new_progress = ledger.upsert_progress(progress, checked)
+    if ledger_path:
+        replace_table(new_progress, ledger_path)
+        new_progress = spark.read.schema(PROGRESS_SCHEMA).parquet(ledger_path)
+    return new_progress
+
+
 # ---------------------------------------------------------------- archive
 
 

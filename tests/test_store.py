@@ -155,3 +155,33 @@ def test_read_months_prunes_partitions(spark, scratch):
     jobs.ingest(spark, root, landed(spark, [(1, "B", "t", [bar(0, 1.0)])]), NOW)
     plan = store.read_months(spark, root, [("B", "t", 2024, 1)])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "partition" in plan.lower()
+
+
+def test_mark_complete_months_reads_only_unmarked_past_months(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from barlake.schemas import PROGRESS_SCHEMA
+
+    feb = int(dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc).timestamp())
+    mar = int(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc).timestamp())
+
+    def minutes(start, n, month):
+        return spark.range(n).select(
+            F.lit("A").alias("ticker"), F.lit("x").alias("exchange"),
+            F.lit(2024).alias("year"), F.lit(month).alias("month"),
+            F.timestamp_seconds(F.lit(start) + F.col("id") * 60).alias("timestamp"),
+            F.lit(1.0).alias("close"),
+        )
+
+    root = os.path.join(scratch, "store")
+    jobs.import_store(spark, minutes(feb, 29 * 1440, 2).unionByName(minutes(mar, 100, 3)), root)
+    old = dt.datetime(2024, 4, 1)
+    rows = [("A", "x", 2024, m, dt.date(2024, 4, 1), False, 1, 1, None, None, False, 0, None, None, old, old)
+            for m in (2, 3)]
+    ledger_path = os.path.join(scratch, "ledger")
+    first = jobs.mark_complete_months(spark, root, spark.createDataFrame(rows, PROGRESS_SCHEMA), NOW, ledger_path=ledger_path)
+    got = {r["month"]: (r["is_month_complete"], r["updated_at"]) for r in first.collect()}
+    assert got == {2: (True, NOW.replace(tzinfo=None)), 3: (False, old)}
+    # A second pass keeps February marked and leaves March open.
+    again = jobs.mark_complete_months(spark, root, first, NOW)
+    assert sorted((r["month"], r["is_month_complete"]) for r in again.collect()) == [(2, True), (3, False)]
