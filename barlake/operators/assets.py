@@ -163,3 +163,34 @@ def list_assets(assets: DataFrame) -> DataFrame:
     return ordered_ranks(base, ["ticker", "exchange"]).select(
         "rank", "ticker", "exchange", "is_active", "created_at"
     )
+
+
+def refresh_due(assets: DataFrame, runs: DataFrame, now: dt.datetime) -> DataFrame:
+    """Active series with the time of their last completed run and whether a refresh is due.
+
+    A series is due when it has never completed a run, or when ``fetch_frequency_hours`` (24 when
+    NULL) have passed since its last completed run finished. Runs are reduced to one row per
+    series before the join.
+    """
+    last = (
+        runs.where(F.col("status") == F.lit("completed"))
+        .groupBy(*SERIES)
+        .agg(F.max("completed_at").alias("last_completed_at"))
+    )
+    active = assets.where(F.col("is_active") == F.lit(True)).select(
+        *SERIES,
+        F.coalesce(F.col("fetch_frequency_hours"), F.lit(DEFAULT_FREQUENCY_HOURS))
+        .cast("int")
+        .alias("fetch_frequency_hours"),
+    )
+    j = active.join(last, SERIES, "left")
+    due_at = F.col("last_completed_at") + F.make_dt_interval(
+        F.lit(0), F.col("fetch_frequency_hours")
+    )
+    return j.select(
+        *SERIES,
+        "fetch_frequency_hours",
+        "last_completed_at",
+        due_at.alias("due_at"),
+        F.coalesce(due_at <= _ts(now), F.lit(True)).alias("due"),
+    )

@@ -580,6 +580,13 @@ def active_assets(spark: SparkSession, folder: str) -> DataFrame:
     return assets_ops.active_assets(_t(spark, folder, "tracked_assets"))
 
 
+def series_due_for_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Active series, their last completed run and whether their fetch frequency calls for a refresh."""
+    return assets_ops.refresh_due(
+        _t(spark, folder, "tracked_assets"), _t(spark, folder, "collection_runs"), NOW
+    )
+
+
 def list_assets_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """Every registered series with its rank in series order."""
     return assets_ops.list_assets(_t(spark, folder, "tracked_assets"))

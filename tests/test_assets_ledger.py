@@ -176,3 +176,26 @@ def test_month_complete_needs_every_minute_of_a_past_month(spark):
     assert out[("A", 4)]["updated_at"] == NOW.replace(tzinfo=None)
     # the month of the clock is never complete
     assert out[("B", 1)]["is_month_complete"] is False
+
+
+def test_refresh_due_follows_the_fetch_frequency(spark):
+    RUNS = "request_id bigint, ticker string, exchange string, status string, completed_at timestamp"
+    reg = spark.createDataFrame([
+        ("A", "x", True, 24, OLD, None),
+        ("B", "x", True, None, OLD, None),
+        ("C", "x", True, 6, OLD, None),
+        ("D", "x", False, 24, OLD, None),
+        ("E", "x", True, 24, OLD, None),
+    ], ASSETS)
+    hours = [dt.timedelta(hours=h) for h in (0, 23, 25, 5)]
+    runs = spark.createDataFrame([
+        (1, "A", "x", "completed", NOW - hours[2]),
+        (2, "A", "x", "completed", NOW - hours[1]),
+        (3, "B", "x", "completed", NOW - hours[2]),
+        (4, "B", "x", "failed", NOW - hours[0]),
+        (5, "C", "x", "completed", NOW - hours[3]),
+        (6, "E", "x", "failed", NOW - hours[0]),
+        (7, "E", "x", "completed", None),
+    ], RUNS)
+    got = {r["ticker"]: (r["fetch_frequency_hours"], r["due"]) for r in A.refresh_due(reg, runs, NOW).collect()}
+    assert got == {"A": (24, False), "B": (24, True), "C": (6, False), "E": (24, True)}
