@@ -117,6 +117,22 @@ def month_complete_flags(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def mark_complete_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after the incremental completeness pass over a store laid out from the table.
+
+    Only past months not yet marked are checked; marked months keep their rows.
+    """
+    run = run_folder(spark, "mark-complete")
+    root = _store_from_table(spark, folder, run)
+    return jobs.mark_complete_months(
+        spark,
+        root,
+        _t(spark, folder, "month_progress"),
+        NOW,
+        ledger_path=f"{run}/month_progress",
+    )
+
+
 def repair_store_months(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the store with one bar per minute, each in its own month, sorted by time."""
     root = f"{run_folder(spark, 'repair')}/store"
