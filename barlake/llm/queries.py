@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import exact_index, language, packing, repeats, simhash
+from barlake.llm import exact_index, language, packing, repeats, simhash, term_fingerprints, toxicity, url_verdicts, word_tokens
 from barlake.sources.tables import read_table
 
 
@@ -43,3 +43,32 @@ def group_equal_texts(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_texts(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its SimHash fingerprint and its group of near-duplicates."""
     return simhash.near_groups(read_table(spark, folder, "documents")).drop("text_hash")
+
+
+#: Rules for hosts and the paths below them; the longest that fits an address decides.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels outside the held-out quarter."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(language.fold() != 2))
+    held_out = F.coalesce(language.fold("doc.doc_id") == 2, F.lit(False)).alias("held_out")
+    scored = toxicity.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc.doc_id", held_out, "score").withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rule or through another address of the same page."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_verdicts.judge(read_table(spark, folder, "pages"), rules)
+
+
+def round_trip_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return word_tokens.digest_round_trips(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def fingerprint_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Term fingerprints of every document, of an edited copy, and how alike they are."""
+    return term_fingerprints.compare_with_edits(read_table(spark, folder, "documents"))

@@ -214,8 +214,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     found = materialise(docs.mapInArrow(_runs_of(length), _RUN), "runs")
     run = F.struct("doc_id", "text_hash", "start", "windows", "place")
-    kinds = materialise(found.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(run).alias("one")), "run-kinds")
-    equal = found.join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
+    kinds = found.groupBy("digest").agg(F.min("anchor").alias("anchor"), F.count("*").alias("n"), F.min(run).alias("one"))
+    kinds = materialise(kinds, "run-kinds")
+    equal = found.join(kinds.where("n > 1").select("digest"), "digest")
     equal = equal.select("doc_id", "text_hash", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
     shared = materialise(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor"), "anchors")
     unequal = kinds.join(shared, "anchor").select("one.*")

@@ -8,15 +8,23 @@ from pyspark.sql.window import Window
 
 from barlake.session import run_folder
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage.
 
-    The files outlive any executor, so a lost executor never forces the upstream work to run again.
+    The files outlive any executor, so a lost executor never forces the upstream work to run again. The
+    shuffle files of that work are dropped as soon as it is written.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_hash(text: str = "text") -> Column:
