@@ -16,7 +16,7 @@ from barlake.llm.rows import materialise, text_hash
 
 #: Lowest and highest share of documents that a lexicon term is in. The lowest bounds the lexicon: it cannot hold
 #: more terms than a document has on average, divided by this share.
-BAND = (0.0002, 0.1)
+BAND = (0.0005, 0.1)
 #: Signatures of a fingerprint at each of its two levels of splitting.
 SIGNATURES = 32
 #: Ids in one group when each document is set beside the next.
@@ -31,9 +31,9 @@ def words(text: Column) -> Column:
 def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
     """Hashes (``term``) of the words in the band, counted over all documents, and of the empty word, which every text has."""
     n = docs.count()
-    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy(F.xxhash64("word").alias("term")).count()
+    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy(F.hash("word").alias("term")).count()
     inside = counts.where((F.col("count") >= max(2, band[0] * n)) & (F.col("count") <= max(2, band[1] * n))).select("term")
-    empty = docs.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term"))
+    empty = docs.sparkSession.range(1).select(F.hash(F.lit("")).alias("term"))
     return materialise(inside.union(empty).distinct(), "lexicon")
 
 
@@ -50,8 +50,8 @@ def fingerprints(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Fingerprints of ``text``: the other columns, with ``level``, ``coarse`` and ``fine`` signatures, and ``fingerprint`` as text."""
     keys = [c for c in texts.columns if c != "text"]
     found = texts.select(*keys, F.explode(F.array_union(words(F.col("text")), F.array(F.lit("")))).alias("word"))
-    found = found.select(*keys, F.xxhash64("word").alias("term")).join(F.broadcast(terms), "term")
-    empty = F.xxhash64(F.lit(""))
+    found = found.select(*keys, F.hash("word").alias("term")).join(F.broadcast(terms), "term")
+    empty = F.hash(F.lit(""))
     sets = found.groupBy(*keys).agg(F.array_sort(F.collect_set(F.when(F.col("term") != empty, F.col("term")))).alias("terms"))
     sets = sets.withColumn("level", F.expr("cast(ceil(log2(greatest(size(terms), 1))) as int)"))
     # Only terms in the kept subsets of the coarser level can be in those of the finer one.
