@@ -25,9 +25,14 @@ _NUMERIC = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
 def parse_body(body: Column | str) -> Column:
-    """The reply as a VARIANT, or NULL when it is not valid JSON."""
+    """The reply as a VARIANT, or NULL when it is not valid JSON.
+
+    The parser stops after the first JSON value, so text that goes on after it is found by reading the
+    reply as the only element of an array.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    return F.when(alone, F.try_parse_json(b))
 
 
 # The fields of a raw bar, each kept as a variant until it is checked and typed.
@@ -90,13 +95,14 @@ def _whole_number(x: Column) -> Column:
 def bar_time(b: Column) -> Column:
     """UTC instant of a raw bar: ``date`` when given and non-empty, else ``timestamp``.
 
-    The text is read as ISO-8601; an offset or ``Z`` fixes the instant. An unreadable ``date`` is
-    not replaced by ``timestamp``; it gives NULL.
+    The text is read as ISO-8601; an offset or ``Z`` fixes the instant. A text without a full date gives
+    NULL, since a bare time of day would be read as today's. An unreadable ``date`` is not replaced by
+    ``timestamp``; it gives NULL.
     """
     date_text = F.try_variant_get(b["date"], "$", "string")
     ts_text = F.try_variant_get(b["timestamp"], "$", "string")
     text = F.when(date_text.isNotNull() & (date_text != F.lit("")), date_text).otherwise(ts_text)
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(r"^\s*\d{4,6}-\d{1,2}-\d{1,2}"), text.try_cast("timestamp"))
 
 
 def typed_bar(b: Column) -> Column:

@@ -19,14 +19,14 @@ from barlake.schemas import MONTH_KEY, PROGRESS_COLUMNS, RUN_COLUMNS, SERIES
 
 MAX_ATTEMPTS = 3
 UNKNOWN_ERROR = "Unknown error"
-MISSING_MONTH = "Monthly file not found: %s"
+MISSING_MONTH = "The store holds no month at %s"
 
 # Run-log error texts.
 SAVE_SKIPPED = "API call failed, save operation skipped"
 INVALID_RESPONSE = "Invalid API response format"
 NO_PRICE_DATA_FOUND = "No price data found in API response"
 NO_BODY = "No reply landed for this request"
-UNTIMED_BAR = "Failed to save multi-month data: a bar has no readable date or timestamp"
+UNTIMED_BAR = "Bars were not stored: one of them has no readable time"
 
 COMPLETED = "completed"
 FAILED = "failed"

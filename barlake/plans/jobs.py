@@ -236,14 +236,20 @@ def copy_months(
 
     ``months`` has the month key and ``attempt_no``. The copy of a month replaces any earlier copy
     (dynamic partition overwrite). A month counts as copied when the store holds rows of it and
-    the archive then holds the same number; a month without stored rows is a failed attempt.
+    the archive then holds the same number; a month without stored rows is a failed attempt. When the
+    archive cannot be written, every month is logged as a failed attempt and the job goes on.
     """
     prepare(spark)
     keys = store.month_keys(months)
     src = store.read_months(spark, root, keys)
-    store.write_months(src, archive_root)
+    failure = None
+    try:
+        store.write_months(src, archive_root)
+    except Exception as e:  # any storage fault; its first line goes to the attempt log
+        failure = f"Archive could not be written: {str(e).strip().splitlines()[0][:300] if str(e).strip() else type(e).__name__}"
     src_n = src.groupBy(*MONTH_KEY).agg(F.count(F.lit(1)).alias("_src"))
-    dst_n = store.read_months(spark, archive_root, keys).groupBy(*MONTH_KEY).agg(
+    copied = store.empty_store(spark) if failure else store.read_months(spark, archive_root, keys)
+    dst_n = copied.groupBy(*MONTH_KEY).agg(
         F.count(F.lit(1)).alias("_dst")
     )
     j = months.join(src_n, MONTH_KEY, "left").join(dst_n, MONTH_KEY, "left")
@@ -254,6 +260,7 @@ def copy_months(
             F.col("_src").isNull(),
             F.format_string(ledger.MISSING_MONTH, month_local_path(*MONTH_KEY)),
         )
+        .when(F.lit(failure is not None), F.lit(failure))
         .otherwise(
             F.format_string(
                 "Archive copy holds %d rows, store holds %d",

@@ -65,7 +65,7 @@ rows AS (
       WHEN class = 'api_error' THEN 'API call failed, save operation skipped'
       WHEN class = 'invalid_format' THEN 'Invalid API response format'
       WHEN class = 'no_price_data' THEN 'No price data found in API response'
-      ELSE 'Failed to save multi-month data: a bar has no readable date or timestamp'
+      ELSE 'Bars were not stored: one of them has no readable time'
     END AS error_message,
     TIMESTAMPTZ '2025-01-15 00:00:00+00' AS started_at, TIMESTAMPTZ '2025-01-15 00:00:00+00' AS completed_at, TIMESTAMPTZ '2025-01-15 00:00:00+00' AS created_at
   FROM outcome

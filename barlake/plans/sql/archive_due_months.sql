@@ -16,6 +16,6 @@ SELECT d.ticker, d.exchange, d.year, d.month,
   d.archive_attempts + 1 AS archive_attempts,
   TIMESTAMPTZ '2025-01-15 00:00:00+00' AS last_attempt_at,
   CASE WHEN coalesce(n.c, 0) > 0 THEN NULL
-       ELSE 'Monthly file not found: data/' || printf('%s/%s/%04d/%02d/%s_%s_%04d%02d.parquet', d.ticker, d.exchange, d.year, d.month, d.ticker, d.exchange, d.year, d.month) END AS archive_error,
+       ELSE 'The store holds no month at data/' || printf('%s/%s/%04d/%02d/%s_%s_%04d%02d.parquet', d.ticker, d.exchange, d.year, d.month, d.ticker, d.exchange, d.year, d.month) END AS archive_error,
   CAST(coalesce(n.c, 0) AS BIGINT) AS copied_rows
 FROM due d LEFT JOIN n USING (ticker, exchange, year, month)

@@ -20,6 +20,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the session settings the bar jobs rely on."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    # A vendor reply that repeats a key is still valid JSON; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

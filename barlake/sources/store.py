@@ -35,9 +35,16 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return empty_store(spark)
         raise
-    # Spark writes an empty partition value as its default partition and reads it back as NULL;
-    # the store never holds a NULL series, so NULL here stands for the empty string.
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in ("ticker", "exchange")})
+    return df.withColumns(series_names())
+
+
+def series_names() -> dict[str, Column]:
+    """The series columns as they were written.
+
+    Spark writes an empty partition value as its default partition and reads it back as NULL; a
+    stored series is never NULL, so NULL stands for the empty string.
+    """
+    return {c: F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("ticker", "exchange")}
 
 
 def month_keys(months: DataFrame) -> list[tuple]:
@@ -149,17 +156,18 @@ def month_file_sizes(spark: SparkSession, root: str, keys: list[tuple]) -> DataF
     """
     store = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(root)
     files = (
-        store.where(month_predicate(keys))
-        .select(
-            *MONTH_KEY,
+        store.select(
+            *series_names().values(),
+            "year",
+            "month",
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_size").alias("file_size"),
         )
+        .where(month_predicate(keys))
         .distinct()
     )
     return (
-        files.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in ("ticker", "exchange")})
-        .groupBy(*MONTH_KEY)
+        files.groupBy(*MONTH_KEY)
         .agg(F.sum("file_size").cast("bigint").alias("file_size_bytes"))
     )
 

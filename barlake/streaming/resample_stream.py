@@ -16,6 +16,8 @@ already been applied to, so nothing is counted twice.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +97,8 @@ def _combine(rows: DataFrame) -> DataFrame:
 
 def read_bar_state(spark: SparkSession, root: str) -> DataFrame:
     try:
-        return spark.read.schema(BAR_STATE_SCHEMA).option("basePath", root).parquet(root)
+        bars = spark.read.schema(BAR_STATE_SCHEMA).option("basePath", root).parquet(root)
+        return bars.withColumns(store.series_names())
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
             raise
@@ -116,7 +119,7 @@ def merge_trades(trades: DataFrame, batch_id: int, root: str, interval: str = "1
         tuple(r[c] for c in MONTH_KEY)
         for r in current.groupBy(*MONTH_KEY)
         .agg(F.max("batch_id").alias("b"))
-        .where(F.col("b") >= batch_id)
+        .where(F.col("b") == batch_id)
         .collect()
     ]
     todo = [k for k in keys if k not in set(applied)]
@@ -160,14 +163,18 @@ def resample_stream(
     )
     copy = F.struct("recv_at", "ts", "ticker", "exchange", "price", "size", "_arrived")
     firsts = trades.groupBy("tick_id").agg(
-        F.min(copy).alias("_first"), F.max("_arrived").alias("_latest")
+        F.min(copy).alias("_first"), F.min("_arrived").alias("_oldest"), F.max("_arrived").alias("_latest")
     )
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first._arrived") == F.col("_latest")).select(
+        # A copy that arrives in a later batch than another is a replay, whatever its receipt time.
+        new = batch.where(F.col("_oldest") == F.col("_latest")).select(
             "tick_id", "_first.ticker", "_first.exchange", "_first.ts", "_first.price", "_first.size"
         )
-        merge_trades(new, batch_id, root, interval)
+        # Only the last batch of a stream can run twice. A new checkpoint counts batches from 0 again but
+        # has a new query id, so its batches are never taken for ones already merged.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
+        merge_trades(new, (zlib.crc32(query.encode()) << 31) + batch_id, root, interval)
 
     writer = (
         firsts.writeStream.outputMode("update")

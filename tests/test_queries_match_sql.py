@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import data_dir
+from tabledata import data_dir
 from sqlcompare import compare, duck
 
 from barlake.plans import queries

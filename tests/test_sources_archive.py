@@ -74,7 +74,7 @@ def test_archive_pending_copies_due_months_once(spark, scratch):
     reg = assets(spark, [("A", "x", True), ("B", "x", False)])
     result = jobs.archive_pending(spark, root, archive, p, reg, NOW, ledger_path=f"{scratch}/ledger")
     assert result.archived == 1
-    assert result.failures == "data/A/x/2024/02/A_x_202402.parquet: Monthly file not found: data/A/x/2024/02/A_x_202402.parquet"
+    assert result.failures == "data/A/x/2024/02/A_x_202402.parquet: The store holds no month at data/A/x/2024/02/A_x_202402.parquet"
     out = {r["month"]: r for r in result.outcomes.collect()}
     assert (out[1]["success"], out[1]["archive_attempts"], out[1]["copied_rows"]) == (True, 1, 1)
     assert (out[2]["success"], out[2]["archive_attempts"], out[2]["copied_rows"]) == (False, 3, 0)

@@ -69,11 +69,11 @@ def test_empty_batch_is_refused(spark, scratch):
 
 def test_append_then_replace(spark, scratch):
     root = f"{scratch}/store"
-    jobs.ingest(spark, root, landed(spark, [(1, "B", "t", [bar(0, 45050.0)])]), NOW)
-    jobs.ingest(spark, root, landed(spark, [(2, "B", "t", [bar(2, 45070.0)])]), NOW)
-    assert [r[5] for r in store_rows(spark, root)] == [45050.0, 45070.0]
-    jobs.ingest(spark, root, landed(spark, [(3, "B", "t", [bar(0, 45055.0)])]), NOW)
-    assert [r[5] for r in store_rows(spark, root)] == [45055.0, 45070.0]
+    jobs.ingest(spark, root, landed(spark, [(1, "B", "t", [bar(0, 3.25)])]), NOW)
+    jobs.ingest(spark, root, landed(spark, [(2, "B", "t", [bar(2, 3.5)])]), NOW)
+    assert [r[5] for r in store_rows(spark, root)] == [3.25, 3.5]
+    jobs.ingest(spark, root, landed(spark, [(3, "B", "t", [bar(0, 2.75)])]), NOW)
+    assert [r[5] for r in store_rows(spark, root)] == [2.75, 3.5]
     files_sorted(root)
 
 
