@@ -263,6 +263,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"), F.col("text").cast("string").alias("text"))
     spans = repeated_spans(keyed, length).groupBy("doc_id", "text_hash", "start").agg(F.max("stop").alias("stop"))
     spans = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("key")).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = materialise(spans, "spans")
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]) if len(docs.columns) > 1 else F.struct(F.lit(0).alias("none"))
     whole = docs.select(rest.alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"), F.col("text").cast("string").alias("text"))
     joined = whole.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("key")), "left").select("doc", "text", "spans")
