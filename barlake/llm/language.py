@@ -26,6 +26,8 @@ TRAINING_ROWS = 2_000
 REJECTED_SHARE = 0.001
 #: Factor on the calibrated limit, which keeps unusual but clean texts.
 HEADROOM = 1.5
+#: Characters beyond which a longer text is not expected to lie closer to the average.
+SETTLED = 1_000
 #: Characters scored at once.
 _BLOCK = 1 << 20
 UNKNOWN = "und"
@@ -107,7 +109,7 @@ class Model:
             return UNKNOWN, 0.0, True
         best = int(entropies.argmin())
         confidence = 1 / np.exp((entropies[best] - entropies) * min(count, 50)).sum()
-        excess = (entropies[best] - self.expected[best]) * math.sqrt(count) if self.limits is not None else 0.0
+        excess = (entropies[best] - self.expected[best]) * math.sqrt(min(count, SETTLED)) if self.limits is not None else 0.0
         return self.languages[best], float(confidence), bool(self.limits is not None and excess > self.limits[best])
 
 
@@ -191,7 +193,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     model.limits, model.expected = np.full(len(model.languages), np.inf), np.zeros(len(model.languages))
     for k, part in checked.groupby("k"):
         model.expected[k] = np.average(part["entropy"], weights=part["n"])
-        excess = (part["entropy"] - model.expected[k]) * np.sqrt(part["n"])
+        excess = (part["entropy"] - model.expected[k]) * np.sqrt(part["n"].clip(upper=SETTLED))
         model.limits[k] = HEADROOM * max(excess.quantile(1 - REJECTED_SHARE), excess.std(), 1.0)
     return model
 
