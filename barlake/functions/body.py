@@ -1,7 +1,7 @@
 """Column expressions over raw vendor replies.
 
-A reply is parsed once into a VARIANT (``try_parse_json``); every later test navigates the parsed
-value instead of re-reading the text. The classes, first rule that holds:
+A reply is parsed once, bar by bar, so a reply may be of any size; a single VARIANT for the whole reply could
+not hold a long history. The classes, first rule that holds:
 
 - ``api_error``: not valid JSON (empty text, HTML, truncated) or an object with an ``error`` key;
 - ``invalid_format``: not a non-empty array, or its first element is not an object;
@@ -24,58 +24,80 @@ BODY_CLASSES = [API_ERROR, INVALID_FORMAT, NO_PRICE_DATA, OK]
 _NUMERIC = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
+# How JSON is read: nothing that the standard forbids is let through.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(body: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it.
+
+    Read as the only element of an array, text that goes on after the value shows. That reader accepts
+    single quotes and raw control characters, so the text is also read strictly, as a field that is then passed over.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    field = F.concat(F.lit('{"reply":'), body, F.lit("}"))
+    strict = F.from_json(field, "none int, malformed string", _STRICT | {"columnNameOfCorruptRecord": "malformed"})
+    return F.coalesce(alone, F.lit(False)) & strict["malformed"].isNull()
+
+
+def envelopes(body: Column) -> Column:
+    """The elements of a reply that is an array, each with its ``priceData`` (NULL where that is not an array).
+
+    An element that is not an object makes the first reading NULL; the second one takes any element.
+    """
+    objects = F.from_json(body, "array<struct<priceData:array<variant>>>", _STRICT)
+    anything = F.transform(
+        F.from_json(body, "array<variant>", _STRICT),
+        lambda e: F.struct(F.try_variant_get(e, "$.priceData", "array<variant>").alias("priceData")),
+    )
+    return F.coalesce(objects, anything)
+
+
 def parse_body(body: Column | str) -> Column:
-    """The reply as a VARIANT, or NULL when it is not valid JSON.
+    """The parsed reply, or NULL when it is not valid JSON.
 
-    The parser stops after the first JSON value, so text that goes on after it is found by reading the
-    reply as the only element of an array.
+    Fields: ``error`` (whether it is an object with that key) and ``envelopes`` (NULL unless it is an array that
+    starts with an object).
     """
     b = F.col(body) if isinstance(body, str) else body
-    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
-    return F.when(alone, F.try_parse_json(b))
+    parsed = F.struct(
+        F.coalesce(F.array_contains(F.json_object_keys(b), "error"), F.lit(False)).alias("error"),
+        F.when(b.rlike(r"^\s*\[\s*\{"), envelopes(b)).alias("envelopes"),
+    )
+    return F.when(is_json(b), parsed)
 
 
 # The fields of a raw bar, each kept as a variant until it is checked and typed.
 RAW_BAR = (
-    "array<struct<date:variant,timestamp:variant,open:variant,high:variant,low:variant,"
-    "close:variant,volume:variant,volumeNotional:variant,tradesDone:variant>>"
+    "struct<date:variant,timestamp:variant,open:variant,high:variant,low:variant,"
+    "close:variant,volume:variant,volumeNotional:variant,tradesDone:variant>"
 )
 
 
 def price_data(v: Column) -> Column:
     """``priceData`` of the first envelope as raw bars (NULL when it is not an array).
 
-    One cast navigates the parsed reply once; an element that is not an object becomes a NULL
-    bar, so it still counts as a bar without a time.
+    An element that is not an object becomes a NULL bar, so it still counts as a bar without a time.
     """
-    return F.try_variant_get(v, "$[0].priceData", RAW_BAR)
+    return F.transform(v["envelopes"][0]["priceData"], lambda bar: F.try_variant_get(bar, "$", RAW_BAR))
 
 
-def body_class(v: Column) -> Column:
+def body_class(v: Column, body: Column | str = "body") -> Column:
     """Class of a parsed reply, one of :data:`BODY_CLASSES`.
 
-    Each test looks at a fixed path of the parsed value, so classifying does not walk the bars.
+    The text of the reply is only looked at where the first ``priceData`` is not an array.
     """
-    top = F.try_variant_get(v, "$", "struct<error:variant>")
-    first = F.try_variant_get(v, "$[0]", "struct<priceData:variant>")
-    pd = first["priceData"]
-    empty_array = F.try_variant_get(v, "$[0].priceData[0]", "variant").isNull() & F.try_variant_get(
-        pd, "$", "array<variant>"
-    ).isNotNull()
+    bars = v["envelopes"][0]["priceData"]
+    text = F.col(body) if isinstance(body, str) else body
     return (
-        F.when(v.isNull(), F.lit(API_ERROR))
-        .when(top["error"].isNotNull(), F.lit(API_ERROR))
-        .when(first.isNull(), F.lit(INVALID_FORMAT))
-        .when(pd.isNull() | F.is_variant_null(pd) | empty_array, F.lit(NO_PRICE_DATA))
+        F.when(v.isNull() | v["error"], F.lit(API_ERROR))
+        .when(v["envelopes"].isNull(), F.lit(INVALID_FORMAT))
+        .when(F.size(bars) > 0, F.lit(OK))
+        .when(bars.isNotNull() | F.get_json_object(text, "$[0].priceData").isNull(), F.lit(NO_PRICE_DATA))
         .otherwise(F.lit(OK))
     )
 
 
-def envelopes(v: Column) -> Column:
-    """The top-level array of a reply as variants (NULL when the reply is not an array)."""
-    return F.try_variant_get(v, "$", "array<variant>")
-
-
 def _is_number(x: Column) -> Column:
     t = F.schema_of_variant(x)
     return t.isin(_NUMERIC) | t.startswith("DECIMAL")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.body import OK, body_class, envelopes, parse_body
+from barlake.functions.body import OK, body_class, parse_body
 from barlake.functions.layout import minutes_in_month
 from barlake.operators.requests import validation_error
 from barlake.schemas import BAR_KEY, MONTH_KEY, SERIES
@@ -14,9 +14,8 @@ from barlake.sources.landing import latest_landings
 
 def classify_landings(landed: DataFrame) -> DataFrame:
     """Class of every landing, repeated landings included: ``request_id, landed_at, class``."""
-    return landed.select(
-        "request_id", "landed_at", body_class(parse_body("body")).alias("class")
-    )
+    parsed = landed.select("request_id", "landed_at", "body", parse_body("body").alias("_v"))
+    return parsed.select("request_id", "landed_at", body_class(F.col("_v")).alias("class"))
 
 
 def repeated_landings(landed: DataFrame) -> DataFrame:
@@ -58,26 +57,17 @@ def rejected_landings(landed: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def ignored_envelopes(landed: DataFrame) -> DataFrame:
-    """Ok latest landings with two or more envelopes, and the bars the later envelopes hold."""
-    latest = latest_landings(landed).select("request_id", parse_body("body").alias("_v"))
-    ok = latest.where(body_class(F.col("_v")) == OK).select(
-        "request_id", envelopes(F.col("_v")).alias("_env")
-    )
-    later = F.slice("_env", 2, F.greatest(F.size("_env") - 1, F.lit(1)))
-    n_later = F.aggregate(
-        F.transform(
-            later,
-            lambda e: F.coalesce(
-                F.size(F.try_variant_get(e, "$.priceData", "array<variant>")), F.lit(0)
-            ),
-        ),
-        F.lit(0).cast("bigint"),
-        lambda acc, x: acc + x,
-    )
-    return ok.where(F.size("_env") >= 2).select(
-        "request_id",
-        F.size("_env").cast("bigint").alias("envelopes"),
-        n_later.cast("bigint").alias("ignored_bars"),
+    """Ok latest landings with two or more envelopes, and the bars the later envelopes hold.
+
+    Rows are chosen by exploding a NULL array for the others, so that no filter is pushed beneath the parse.
+    """
+    latest = latest_landings(landed).select("request_id", "body", parse_body("body").alias("_v"))
+    held = F.transform("_v.envelopes", lambda e: F.coalesce(F.array_size(e["priceData"]), F.lit(0)).cast("bigint"))
+    counted = latest.select("request_id", F.when(body_class(F.col("_v")) == OK, held).alias("_held"))
+    later = F.aggregate(F.slice("_held", 2, F.size("_held")), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    found = F.struct(F.size("_held").cast("bigint").alias("envelopes"), later.alias("ignored_bars"))
+    return counted.select("request_id", F.explode(F.when(F.size("_held") >= 2, F.array(found))).alias("_found")).select(
+        "request_id", "_found.*"
     )
 
 

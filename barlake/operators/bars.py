@@ -27,7 +27,7 @@ def parse_landings(landed: DataFrame, *, latest_only: bool = True) -> DataFrame:
     """
     src = latest_landings(landed) if latest_only else landed
     parsed = src.select(
-        "request_id", "ticker", "exchange", "landed_at", parse_body("body").alias("_v")
+        "request_id", "ticker", "exchange", "landed_at", "body", parse_body("body").alias("_v")
     )
     classed = parsed.select(
         "request_id",

@@ -117,12 +117,19 @@ REPLY = '[{"ticker": "dotx", "priceData": [{"date": "2022-08-09T10:11:00Z", "ope
         ("null", "invalid_format"),
         ("[null]", "invalid_format"),
         ("[[1]]", "invalid_format"),
+        ("[{'priceData': [1]}]", "api_error"),
+        ('[{"priceData": ["a\tb"]}]', "api_error"),
+        ('[{"priceData": [NaN]}]', "api_error"),
+        ('[{"priceData": [1]}, 5, null]', "ok"),
+        ('[{"priceData": []}, 5]', "no_price_data"),
+        ('[{"priceData": {"a": 1}}]', "ok"),
+        ('[{"priceData": "none"}]', "ok"),
         ('[{"priceData": [{"date": "2024-01-01"}]}, {"error": "x"}]', "ok"),
     ],
 )
 def test_body_classes(spark, body, cls):
     prepare(spark)
-    assert _one(spark, body_class(parse_body(F.col("x"))), body) == cls
+    assert _one(spark, body_class(parse_body("x"), "x"), body) == cls
 
 
 def test_a_bar_needs_a_full_date(spark):
@@ -130,3 +137,14 @@ def test_a_bar_needs_a_full_date(spark):
     bars = '[{"priceData": [{"date": "12:30"}, {"date": "2022-08-09"}, {"timestamp": "2022-08-09T23:30:00-05:00"}]}]'
     times = _one(spark, F.transform(typed_bars(parse_body("x")), lambda b: b["timestamp"].cast("string")), bars)
     assert times == [None, "2022-08-09 00:00:00", "2022-08-10 04:30:00"]
+
+
+def test_a_reply_of_any_size_is_read(spark):
+    # Made-up bars with a long note, together more than one parsed value can hold.
+    prepare(spark)
+    bars = F.expr("""repeat(concat('{"date": "2022-08-09", "note": "', repeat('x', 1000), '"},'), cast(150000 + id as int))""")
+    replies = spark.range(1).select(F.concat(F.lit('[{"priceData": ['), bars, F.lit('{"date": "2022-08-10"}]}]')).alias("body"))
+    assert replies.select(F.try_parse_json("body").isNull()).first()[0]
+    parsed = replies.select("body", parse_body("body").alias("v"))
+    row = parsed.select(body_class(F.col("v")), F.size(F.col("v.envelopes")[0]["priceData"])).first()
+    assert tuple(row) == ("ok", 150_001)
