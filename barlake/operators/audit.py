@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlake.functions.body import OK, body_class, parse_body
 from barlake.functions.layout import minutes_in_month
 from barlake.operators.requests import validation_error
-from barlake.schemas import BAR_KEY, MONTH_KEY, SERIES
+from barlake.schemas import BAR_KEY, MONTH_KEY, SERIES, STORED_BAR_COLUMNS
 from barlake.sources.landing import latest_landings
 
 
@@ -187,3 +187,30 @@ def minute_gaps(stored: DataFrame) -> DataFrame:
         (F.col("minute") - F.expr("INTERVAL 1 MINUTE")).alias("gap_end"),
         (step - 1).cast("bigint").alias("missing_minutes"),
     )
+
+
+def archive_drift(progress: DataFrame, stored: DataFrame, archived: DataFrame) -> DataFrame:
+    """Each month the ledger marks archived, with the rows that only its store or only its archive holds.
+
+    Equal rows are counted on both sides first, so copies pair off one by one and NULLs are equal.
+    """
+    months = progress.where("archived").select(*MONTH_KEY)
+    sides = [
+        rows.select(*STORED_BAR_COLUMNS, F.lit(s).alias("_s"), F.lit(a).alias("_a")).join(months, MONTH_KEY, "left_semi")
+        for rows, s, a in ((stored, 1, 0), (archived, 0, 1))
+    ]
+    pairs = sides[0].unionByName(sides[1]).groupBy(*STORED_BAR_COLUMNS).agg(F.sum("_s").alias("_s"), F.sum("_a").alias("_a"))
+    counts = pairs.groupBy(*MONTH_KEY).agg(
+        F.sum("_s").alias("store_rows"),
+        F.sum("_a").alias("archive_rows"),
+        F.sum(F.greatest(F.col("_s") - F.col("_a"), F.lit(0))).alias("only_in_store"),
+        F.sum(F.greatest(F.col("_a") - F.col("_s"), F.lit(0))).alias("only_in_archive"),
+    )
+    status = (
+        F.when((F.col("store_rows") == 0) & (F.col("archive_rows") == 0), "missing_in_both")
+        .when(F.col("archive_rows") == 0, "missing_in_archive")
+        .when(F.col("store_rows") == 0, "missing_in_store")
+        .when(F.col("only_in_store") + F.col("only_in_archive") > 0, "drifted")
+        .otherwise("ok")
+    )
+    return months.join(counts, MONTH_KEY, "left").fillna(0, counts.columns[4:]).withColumn("status", status)

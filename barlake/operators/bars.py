@@ -120,7 +120,7 @@ def union_bar_batches(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def _winner_order(extra: list[str] | None = None) -> list[Column]:
+def winner_order(extra: list[str] | None = None) -> list[Column]:
     """Latest write first: larger request, later landing, later position; imported rows last.
 
     The bar values break the remaining ties so that the choice among differing stored copies is
@@ -143,7 +143,7 @@ def dedup_latest(bars: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Keep one whole row per key (default the bar key): the latest write wins, NULLs included."""
     key = key or BAR_KEY
     bars = with_provenance(bars)
-    w = Window.partitionBy(*key).orderBy(*_winner_order())
+    w = Window.partitionBy(*key).orderBy(*winner_order())
     return bars.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
@@ -164,7 +164,7 @@ def merge_months(delivered: DataFrame, stored: DataFrame, *, incoming_wins: bool
     s = stored.withColumn("_incoming", F.lit(0))
     u = with_provenance(d).unionByName(with_provenance(s), allowMissingColumns=True)
     u = u.repartition(*MONTH_KEY)
-    order = _winner_order()
+    order = winner_order()
     if incoming_wins:
         order = [F.col("_incoming").desc()] + order
     w = Window.partitionBy(*MONTH_KEY, "timestamp").orderBy(*order)

@@ -2,7 +2,8 @@
 
 Each job takes its inputs as DataFrames, its clock as an argument, and the paths it writes. Bars are
 written before the ledger; a job stopped half-way is recovered by running it again, since every
-write replaces whole months or whole tables and the run log is appended only for unlogged requests.
+write replaces whole months or adds a whole version of a control table, and the run log is appended
+only for unlogged requests.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from barlake.operators import bars as bar_ops
 from barlake.operators import ledger
 from barlake.operators import requests as req_ops
 from barlake.schemas import (
+    ASSET_SCHEMA,
     MONTH_KEY,
     PROGRESS_SCHEMA,
     RUN_SCHEMA,
@@ -28,7 +30,7 @@ from barlake.schemas import (
 )
 from barlake.session import prepare, shared_folder
 from barlake.sources import store
-from barlake.sources.tables import write_table
+from barlake.sources.tables import read_version, write_table, write_version
 
 
 class EmptyBatchError(ValueError):
@@ -41,11 +43,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Rewrite a control table in one pass; safe when ``df`` was computed from ``path`` itself."""
-    write_table(materialize(df), path, mode="overwrite")
-
-
 # ---------------------------------------------------------------- store writes
 
 
@@ -59,37 +56,34 @@ def upsert_bars(
     spark: SparkSession,
     root: str,
     bars: DataFrame,
-    keys: list[tuple] | None = None,
+    months: DataFrame | None = None,
     *,
     incoming_wins: bool = False,
-) -> list[tuple]:
+) -> DataFrame:
     """Merge month-assigned bars into the months they touch; return the touched month keys.
 
-    Only the touched months are read (a literal partition predicate) and rewritten (dynamic
+    Only the touched months are read (by partition pruning) and rewritten (dynamic
     partition overwrite); every other month keeps its files. Merging the same batch again changes
     nothing. By default the latest provenance wins; with ``incoming_wins`` every incoming bar
     replaces the stored bars of its minute (for bars rebuilt from complete inputs, such as trades).
     """
     prepare(spark)
-    keys = keys if keys is not None else store.month_keys(bars)
-    if not keys:
+    months = months if months is not None else store.month_set(bars)
+    if months.isEmpty():
         raise EmptyBatchError("No data to save")
-    stored = store.read_months(spark, root, keys)
+    stored = store.read_months(spark, root, months)
     merged = bar_ops.merge_months(bars, stored, incoming_wins=incoming_wins)
     store.write_months(merged, root, presorted=True)
-    return keys
+    return months
 
 
-def write_new_months(spark: SparkSession, root: str, bars: DataFrame) -> list[tuple]:
+def write_new_months(spark: SparkSession, root: str, bars: DataFrame) -> None:
     """Write bars into an empty store, one row per bar key (latest write wins), sorted by time."""
     prepare(spark)
-    winners = bar_ops.dedup_latest(bar_ops.assign_month(bars.drop("year", "month")))
-    winners = materialize(winners)
-    keys = store.month_keys(winners)
-    if not keys:
+    if bars.isEmpty():
         raise EmptyBatchError("No data to save")
-    store.write_months(winners, root)
-    return keys
+    placed = bar_ops.assign_month(bars.drop("year", "month"))
+    store.write_months(bar_ops.merge_months(placed, store.empty_store(spark)), root, presorted=True)
 
 
 def repair_store(spark: SparkSession, stored: DataFrame, root: str) -> None:
@@ -101,8 +95,7 @@ def repair_store(spark: SparkSession, stored: DataFrame, root: str) -> None:
     """
     prepare(spark)
     fixed = bar_ops.assign_month(stored.drop("year", "month"))
-    fixed = bar_ops.dedup_latest(fixed)
-    store.write_months(fixed, root)
+    store.write_months(bar_ops.merge_months(fixed, store.empty_store(spark)), root, presorted=True)
 
 
 # ---------------------------------------------------------------- ingest
@@ -112,7 +105,7 @@ def repair_store(spark: SparkSession, stored: DataFrame, root: str) -> None:
 class IngestResult:
     """What an ingest wrote: touched months, and the tables it produced (read back lazily)."""
 
-    keys: list[tuple]
+    months: DataFrame
     counts: DataFrame
     summary: DataFrame
     progress: DataFrame | None
@@ -140,14 +133,14 @@ def ingest(
     their reason and never stop the job. The touched months are rewritten, then the ledger gets a
     fresh row per touched month. With ``archive_root`` every touched month is also copied to the
     archive at once and the copy is recorded on its fresh ledger row; a failed copy does not fail
-    the ingest. A caller that has already parsed ``landed`` passes the parse as ``parsed``.
+    the ingest. A caller that has already parsed ``landed`` passes the checkpointed parse as ``parsed``.
     """
     prepare(spark)
     # The replies are parsed once; the accepted bars are exploded from the checkpointed parse.
-    parsed = materialize(parsed if parsed is not None else bar_ops.parse_landings(landed))
+    parsed = parsed if parsed is not None else materialize(bar_ops.parse_landings(landed))
     accepted = bar_ops.accepted_bars(parsed)
     counts = materialize(ledger.batch_month_counts(accepted))
-    keys = store.month_keys(counts)
+    touched = store.month_set(counts)
 
     if quarantine_path:
         write_table(audit.rejected_landings(landed, parsed), quarantine_path, mode="append")
@@ -155,9 +148,9 @@ def ingest(
     summary = ledger.ingest_summary(counts)
     new_progress = None
     attempts = None
-    if keys:
-        upsert_bars(spark, root, accepted, keys)
-        sizes = store.month_file_sizes(spark, root, keys)
+    if not touched.isEmpty():
+        upsert_bars(spark, root, accepted, touched)
+        sizes = store.month_file_sizes(spark, root, touched)
         fresh = ledger.fresh_progress(counts, sizes, now)
         base = progress if progress is not None else spark.createDataFrame([], PROGRESS_SCHEMA)
         new_progress = ledger.upsert_progress(base, fresh)
@@ -175,12 +168,12 @@ def ingest(
                 "failed_copies", F.coalesce(F.col("failed_copies"), F.lit(0)).cast("bigint")
             )
         if ledger_path:
-            replace_table(new_progress, ledger_path)
-            new_progress = spark.read.schema(PROGRESS_SCHEMA).parquet(ledger_path)
+            write_version(new_progress, ledger_path)
+            new_progress = read_version(spark, ledger_path, PROGRESS_SCHEMA)
     if summary_path:
         write_table(summary, summary_path, mode="append")
     return IngestResult(
-        keys=keys,
+        months=touched,
         counts=counts,
         summary=summary,
         progress=new_progress,
@@ -190,9 +183,16 @@ def ingest(
     )
 
 
-def touched_rows(spark: SparkSession, root: str, keys: list[tuple]) -> DataFrame:
+def touched_rows(spark: SparkSession, root: str, months: DataFrame) -> DataFrame:
     """All stored rows of the given months, in the user-facing bar columns."""
-    return store.read_months(spark, root, keys).select(*STORED_BAR_COLUMNS)
+    return store.read_months(spark, root, months).select(*STORED_BAR_COLUMNS)
+
+
+def unmarked_months(progress: DataFrame, now: dt.datetime) -> DataFrame:
+    """Ledger rows of past months not yet marked as complete."""
+    today = now.date() if now.tzinfo is None else now.astimezone(dt.timezone.utc).date()
+    open_months = ~F.coalesce(F.col("is_month_complete"), F.lit(False))
+    return progress.where(open_months & (month_age("year", "month", today) >= 1))
 
 
 def mark_complete_months(
@@ -210,19 +210,16 @@ def mark_complete_months(
     """
     prepare(spark)
     today = now.date() if now.tzinfo is None else now.astimezone(dt.timezone.utc).date()
-    unmarked = progress.where(
-        ~F.coalesce(F.col("is_month_complete"), F.lit(False))
-        & (month_age("year", "month", today) >= 1)
-    )
-    keys = store.month_keys(unmarked)
-    if not keys:
+    unmarked = unmarked_months(progress, now)
+    months = store.month_set(unmarked)
+    if months.isEmpty():
         return progress
-    stored = store.read_months(spark, root, keys)
+    stored = store.read_months(spark, root, months)
     checked = ledger.complete_months(unmarked, stored, today, now).drop("stored_minutes")
     new_progress = ledger.upsert_progress(progress, checked)
     if ledger_path:
-        replace_table(new_progress, ledger_path)
-        new_progress = spark.read.schema(PROGRESS_SCHEMA).parquet(ledger_path)
+        write_version(new_progress, ledger_path)
+        new_progress = read_version(spark, ledger_path, PROGRESS_SCHEMA)
     return new_progress
 
 
@@ -240,15 +237,15 @@ def copy_months(
     archive cannot be written, every month is logged as a failed attempt and the job goes on.
     """
     prepare(spark)
-    keys = store.month_keys(months)
-    src = store.read_months(spark, root, keys)
+    wanted = store.month_set(months)
+    src = store.read_months(spark, root, wanted)
     failure = None
     try:
         store.write_months(src, archive_root)
     except Exception as e:  # any storage fault; its first line goes to the attempt log
         failure = f"Archive could not be written: {str(e).strip().splitlines()[0][:300] if str(e).strip() else type(e).__name__}"
     src_n = src.groupBy(*MONTH_KEY).agg(F.count(F.lit(1)).alias("_src"))
-    copied = store.empty_store(spark) if failure else store.read_months(spark, archive_root, keys)
+    copied = store.empty_store(spark) if failure else store.read_months(spark, archive_root, wanted)
     dst_n = copied.groupBy(*MONTH_KEY).agg(
         F.count(F.lit(1)).alias("_dst")
     )
@@ -287,6 +284,13 @@ class ArchiveResult:
     progress: DataFrame | None
 
 
+def due_months(
+    progress: DataFrame, assets: DataFrame, now: dt.datetime, months_old: int, max_attempts: int
+) -> DataFrame:
+    """Ledger rows of the pending months that are old enough to archive."""
+    return ledger.older_than(ledger.pending_archive(progress, assets, max_attempts), months_old, now.date())
+
+
 def archive_pending(
     spark: SparkSession,
     root: str,
@@ -304,18 +308,15 @@ def archive_pending(
     When nothing is due the job reports 0 and writes nothing.
     """
     prepare(spark)
-    due = ledger.older_than(
-        ledger.pending_archive(progress, assets, max_attempts), months_old, now.date()
-    )
-    due = materialize(due)
+    due = materialize(due_months(progress, assets, now, months_old, max_attempts))
     if due.isEmpty():
         return ArchiveResult(0, "", None, None)
     months = due.select(*MONTH_KEY, (F.col("archive_attempts") + 1).alias("attempt_no"))
     attempts = materialize(copy_months(spark, root, archive_root, months, now))
     new_progress = ledger.apply_attempts(progress, attempts)
     if ledger_path:
-        replace_table(new_progress, ledger_path)
-        new_progress = spark.read.schema(PROGRESS_SCHEMA).parquet(ledger_path)
+        write_version(new_progress, ledger_path)
+        new_progress = read_version(spark, ledger_path, PROGRESS_SCHEMA)
     report = ledger.archive_summary(attempts).first()
     outcomes = (
         attempts.join(
@@ -337,6 +338,23 @@ def archive_pending(
     return ArchiveResult(int(report["archived"]), report["failures"], outcomes, new_progress)
 
 
+def restore_lost_months(
+    spark: SparkSession, root: str, progress: DataFrame, archived: DataFrame, report_path: str
+) -> DataFrame:
+    """Copy ledger months without any stored row back from the archive, unchanged; return their keys.
+
+    ``archived`` holds the archive's rows. Lost months that it lacks go to ``report_path``, to be fetched
+    again. Months that still have stored rows are left alone, so a second run restores nothing.
+    """
+    prepare(spark)
+    lost = store.month_set(store.missing_months(spark, root, store.month_set(progress)))
+    copies = store.in_months(archived, lost)
+    restored = store.month_set(copies)
+    write_table(lost.join(restored, MONTH_KEY, "left_anti"), report_path)
+    store.write_months(copies, root)
+    return restored
+
+
 # ---------------------------------------------------------------- collection runs
 
 
@@ -362,12 +380,14 @@ def collect(
     assets_path: str | None = None,
     runs_path: str | None = None,
     ledger_path: str | None = None,
+    parsed: DataFrame | None = None,
 ) -> CollectResult:
     """Backfill or refresh a batch of requests against their landed replies.
 
     Registers every requested series (an inactive one stays inactive), ingests the replies of the
     requests that complete, and appends one run-log row per request not yet logged, so a rerun
-    after a stop logs each request once. The window recorded is the full history from 2012-01-01
+    after a stop logs each request once. ``parsed`` is the checkpointed parse of ``landed``, if the
+    caller has one. The window recorded is the full history from 2012-01-01
     (``backfill``) or ``months_back`` months of 30 days (``refresh``), both ending today.
     """
     prepare(spark)
@@ -380,11 +400,13 @@ def collect(
     wanted = requests.where(F.col("ticker").isNotNull()).select(*SERIES)
     new_assets = assets_ops.register_assets(assets, wanted, now)
     if assets_path:
-        replace_table(new_assets, assets_path)
+        write_version(new_assets, assets_path)
 
     ids = requests.select("request_id")
     landed_ids = landed.join(ids, "request_id", "left_semi")
-    parsed = materialize(bar_ops.parse_landings(landed_ids))
+    if parsed is None:
+        parsed = materialize(bar_ops.parse_landings(landed_ids))
+    parsed = parsed.join(ids, "request_id", "left_semi")
     outcomes = materialize(ledger.run_outcomes(requests.select("request_id", *SERIES), parsed))
     done = outcomes.where(F.col("status") == ledger.COMPLETED).select("request_id")
     to_ingest = landed_ids.join(done, "request_id", "left_semi")
@@ -437,7 +459,7 @@ def sync_watchlist(
 ) -> tuple[DataFrame, DataFrame]:
     """Reconcile the registry with the watchlist; returns ``(actions, report)``.
 
-    The new registry is written to ``assets_path``; running the sync again yields only
+    The new registry becomes the newest version of the table at ``assets_path``; running the sync again yields only
     ``unchanged`` rows.
     """
     prepare(spark)
@@ -445,5 +467,41 @@ def sync_watchlist(
         assets_ops.sync_actions(assets, watchlist, remove_orphans=remove_orphans)
     )
     if assets_path:
-        replace_table(assets_ops.apply_sync(assets, actions, now), assets_path)
+        write_version(assets_ops.apply_sync(assets, actions, now), assets_path)
     return actions, assets_ops.sync_report(actions)
+
+
+def nightly_run(
+    spark: SparkSession,
+    root: str,
+    archive_root: str,
+    watchlist: DataFrame,
+    assets: DataFrame,
+    landed: DataFrame,
+    progress: DataFrame,
+    now: dt.datetime,
+    *,
+    assets_path: str,
+    ledger_path: str,
+    quarantine_path: str,
+    attempts_path: str,
+    parsed: DataFrame | None = None,
+) -> DataFrame:
+    """Sync the registry, ingest the landed replies, then archive what is due by the new tables.
+
+    Returns the final ledger with ``copied_rows``: the rows this run copied to the archive, 0 for a failed
+    copy and NULL for a month that was not due. Rejected replies go to ``quarantine_path`` and archive
+    attempts to ``attempts_path``, both with their reasons.
+    """
+    sync_watchlist(spark, assets, watchlist, now, assets_path=assets_path)
+    registry = read_version(spark, assets_path, ASSET_SCHEMA)
+    result = ingest(
+        spark, root, landed, now,
+        progress=progress, ledger_path=ledger_path, quarantine_path=quarantine_path, parsed=parsed,
+    )
+    current = result.progress if result.progress is not None else progress
+    archive = archive_pending(spark, root, archive_root, current, registry, now, ledger_path=ledger_path)
+    if archive.outcomes is None:
+        return current.withColumn("copied_rows", F.lit(None).cast("bigint"))
+    write_table(archive.outcomes, attempts_path, mode="append")
+    return archive.progress.join(archive.outcomes.select(*MONTH_KEY, "copied_rows"), MONTH_KEY, "left")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.layout import is_parquet_file, month_object_key, parse_month_path
+from barlake.operators import analysis
 from barlake.operators import assets as assets_ops
 from barlake.operators import audit
 from barlake.operators import bars as bar_ops
@@ -32,7 +33,7 @@ from barlake.schemas import (
 )
 from barlake.session import prepare, run_folder
 from barlake.sources import store
-from barlake.sources.tables import read_table, write_table
+from barlake.sources.tables import read_table, read_version, write_table
 
 # The clock of every query: now, and the day it falls on.
 NOW = dt.datetime(2025, 1, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -69,12 +70,19 @@ def _issued_max(spark, folder) -> int:
     return int(m) if m is not None else 0
 
 
-def _store_from_table(spark, folder, run: str) -> str:
+def _store_from_table(spark, folder, run: str, months: DataFrame) -> str:
+    """Lay out the stored bars of ``months``, the only ones that the job will use, as a store."""
     root = f"{run}/store"
-    jobs.import_store(spark, _stored(spark, folder), root)
+    jobs.import_store(spark, store.in_months(_stored(spark, folder), months), root)
     return root
 
 
+def _landed_store(spark, folder, run: str) -> tuple[str, DataFrame]:
+    """A store of the months that the landed replies touch, and the checkpointed parse of the replies."""
+    parsed = jobs.materialize(_parsed(spark, folder))
+    return _store_from_table(spark, folder, run, store.month_set(bar_ops.accepted_bars(parsed))), parsed
+
+
 # ---------------------------------------------------------------- stored bars
 
 
@@ -123,11 +131,12 @@ def mark_complete_months(spark: SparkSession, folder: str) -> DataFrame:
     Only past months not yet marked are checked; marked months keep their rows.
     """
     run = run_folder(spark, "mark-complete")
-    root = _store_from_table(spark, folder, run)
+    progress = _t(spark, folder, "month_progress")
+    root = _store_from_table(spark, folder, run, store.month_set(jobs.unmarked_months(progress, NOW)))
     return jobs.mark_complete_months(
         spark,
         root,
-        _t(spark, folder, "month_progress"),
+        progress,
         NOW,
         ledger_path=f"{run}/month_progress",
     )
@@ -146,8 +155,8 @@ def read_stored_months(spark: SparkSession, folder: str) -> DataFrame:
     The ledger months without stored rows are written next to the store as ``missing_months``.
     """
     run = run_folder(spark, "read-months")
-    root = _store_from_table(spark, folder, run)
-    months = _t(spark, folder, "month_progress").select(*MONTH_KEY)
+    months = store.month_set(_t(spark, folder, "month_progress"))
+    root = _store_from_table(spark, folder, run, months)
     write_table(store.missing_months(spark, root, months), f"{run}/missing_months")
     return store.read_months(spark, root, months).select(*STORED_BAR_COLUMNS)
 
@@ -250,13 +259,37 @@ def ingest_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- analysis
+
+
+def daily_market_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices, volume, return and volatility of each series per day, from the delivered bars."""
+    return analysis.daily_summary(_accepted(spark, folder))
+
+
+def regular_minute_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered bars as an even series, gaps within a day filled with the last close."""
+    return analysis.regular_minutes(_accepted(spark, folder))
+
+
+def compare_bars_with_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered bars against bars built from raw trades, per series-month."""
+    vendor = bar_ops.dedup_latest(_accepted(spark, folder))
+    return analysis.compare_with_trades(vendor, resample_bars(_t(spark, folder, "trade_ticks"), "1 minute"))
+
+
+def implausible_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored and delivered bars with missing, non-positive or contradictory numbers."""
+    return analysis.implausible_bars(union_bar_batches(spark, folder)).drop("year", "month")
+
+
 # ---------------------------------------------------------------- ingest jobs
 
 
 def ingest_landed_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every accepted landed body into the store; return the rewritten months."""
     run = run_folder(spark, "ingest")
-    root = _store_from_table(spark, folder, run)
+    root, parsed = _landed_store(spark, folder, run)
     result = jobs.ingest(
         spark,
         root,
@@ -266,16 +299,17 @@ def ingest_landed_bodies(spark: SparkSession, folder: str) -> DataFrame:
         ledger_path=f"{run}/month_progress",
         quarantine_path=f"{run}/quarantine",
         summary_path=f"{run}/ingest_summary",
+        parsed=parsed,
     )
-    return jobs.touched_rows(spark, root, result.keys)
+    return jobs.touched_rows(spark, root, result.months)
 
 
 def upsert_month_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the accepted bars as one typed batch into the months they touch."""
     run = run_folder(spark, "upsert")
-    root = _store_from_table(spark, folder, run)
-    keys = jobs.upsert_bars(spark, root, _accepted(spark, folder))
-    return jobs.touched_rows(spark, root, keys)
+    root, parsed = _landed_store(spark, folder, run)
+    months = jobs.upsert_bars(spark, root, bar_ops.accepted_bars(parsed))
+    return jobs.touched_rows(spark, root, months)
 
 
 def write_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,7 +322,7 @@ def write_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_month_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after an ingest replaced the rows of the months it wrote."""
     run = run_folder(spark, "progress")
-    root = _store_from_table(spark, folder, run)
+    root, parsed = _landed_store(spark, folder, run)
     jobs.ingest(
         spark,
         root,
@@ -296,23 +330,25 @@ def upsert_month_progress(spark: SparkSession, folder: str) -> DataFrame:
         NOW,
         progress=_t(spark, folder, "month_progress"),
         ledger_path=f"{run}/month_progress",
+        parsed=parsed,
     )
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{run}/month_progress")
+    return read_version(spark, f"{run}/month_progress", PROGRESS_SCHEMA)
 
 
 def ingest_ticks_to_store(spark: SparkSession, folder: str) -> DataFrame:
     """Build minute bars from trades and merge them into the store; freshly built bars win."""
     run = run_folder(spark, "ticks")
-    root = _store_from_table(spark, folder, run)
-    bars = bar_ops.assign_month(resample_bars(_t(spark, folder, "trade_ticks"), "1 minute"))
-    keys = jobs.upsert_bars(spark, root, bars, incoming_wins=True)
-    return jobs.touched_rows(spark, root, keys)
+    bars = jobs.materialize(bar_ops.assign_month(resample_bars(_t(spark, folder, "trade_ticks"), "1 minute")))
+    months = store.month_set(bars)
+    root = _store_from_table(spark, folder, run, months)
+    jobs.upsert_bars(spark, root, bars, months, incoming_wins=True)
+    return jobs.touched_rows(spark, root, months)
 
 
 def ingest_and_archive_months(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest landed bodies and copy every written month to the archive at once."""
     run = run_folder(spark, "ingest-archive")
-    root = _store_from_table(spark, folder, run)
+    root, parsed = _landed_store(spark, folder, run)
     result = jobs.ingest(
         spark,
         root,
@@ -322,8 +358,9 @@ def ingest_and_archive_months(spark: SparkSession, folder: str) -> DataFrame:
         ledger_path=f"{run}/month_progress",
         summary_path=f"{run}/ingest_summary",
         archive_root=f"{run}/archive",
+        parsed=parsed,
     )
-    written = jobs.touched_rows(spark, root, result.keys).groupBy(*MONTH_KEY).agg(
+    written = jobs.touched_rows(spark, root, result.months).groupBy(*MONTH_KEY).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_written")
     )
     ledger_rows = result.progress.select(
@@ -347,7 +384,7 @@ def ingest_and_archive_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def _collect(spark, folder, window: str) -> DataFrame:
     run = run_folder(spark, window)
-    root = _store_from_table(spark, folder, run)
+    root, parsed = _landed_store(spark, folder, run)
     runs_path = f"{run}/collection_runs"
     runs = _t(spark, folder, "collection_runs")
     write_table(runs, runs_path)
@@ -365,6 +402,7 @@ def _collect(spark, folder, window: str) -> DataFrame:
         assets_path=f"{run}/tracked_assets",
         runs_path=runs_path,
         ledger_path=f"{run}/month_progress",
+        parsed=parsed,
     )
     return result.runs
 
@@ -400,13 +438,15 @@ def append_run_log(spark: SparkSession, folder: str) -> DataFrame:
 def archive_due_months(spark: SparkSession, folder: str) -> DataFrame:
     """Copy every pending, old-enough month to the archive once and record the outcomes."""
     run = run_folder(spark, "archive-due")
-    root = _store_from_table(spark, folder, run)
+    progress, assets = _t(spark, folder, "month_progress"), _t(spark, folder, "tracked_assets")
+    due = jobs.due_months(progress, assets, NOW, MONTHS_OLD, MAX_ATTEMPTS)
+    root = _store_from_table(spark, folder, run, store.month_set(due))
     result = jobs.archive_pending(
         spark,
         root,
         f"{run}/archive",
-        _t(spark, folder, "month_progress"),
-        _t(spark, folder, "tracked_assets"),
+        progress,
+        assets,
         NOW,
         months_old=MONTHS_OLD,
         max_attempts=MAX_ATTEMPTS,
@@ -425,13 +465,57 @@ def archive_due_months(spark: SparkSession, folder: str) -> DataFrame:
 def copy_months_to_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Copy every ledger month to the archive and log one attempt per month."""
     run = run_folder(spark, "copy")
-    root = _store_from_table(spark, folder, run)
     months = _t(spark, folder, "month_progress").select(
         *MONTH_KEY, (F.col("archive_attempts") + 1).alias("attempt_no")
     )
+    root = _store_from_table(spark, folder, run, store.month_set(months))
     return jobs.copy_months(spark, root, f"{run}/archive", months, NOW)
 
 
+def archive_verify(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month marked archived, compared row by row with its archive copy."""
+    return audit.archive_drift(
+        _t(spark, folder, "month_progress"), _stored(spark, folder), _t(spark, folder, "archived_bars")
+    )
+
+
+def restore_lost_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars of the months that the store had lost and the archive gave back."""
+    run = run_folder(spark, "restore")
+    progress = _t(spark, folder, "month_progress")
+    root = _store_from_table(spark, folder, run, store.month_set(progress))
+    archived = _t(spark, folder, "archived_bars")
+    restored = jobs.restore_lost_months(spark, root, progress, archived, f"{run}/months_to_fetch")
+    return jobs.touched_rows(spark, root, restored)
+
+
+def nightly_collection_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after a whole night: registry synced, replies merged, due months archived."""
+    run = run_folder(spark, "nightly")
+    progress, landed = _t(spark, folder, "month_progress"), _t(spark, folder, "landed_bodies")
+    parsed = jobs.materialize(bar_ops.parse_landings(landed))
+    touched = bar_ops.accepted_bars(parsed).select(*MONTH_KEY)
+    months = store.month_set(progress.select(*MONTH_KEY).union(touched))
+    final = jobs.nightly_run(
+        spark,
+        _store_from_table(spark, folder, run, months),
+        f"{run}/archive",
+        _t(spark, folder, "watchlist"),
+        _t(spark, folder, "tracked_assets"),
+        landed,
+        progress,
+        NOW,
+        assets_path=f"{run}/tracked_assets",
+        ledger_path=f"{run}/month_progress",
+        quarantine_path=f"{run}/quarantine",
+        attempts_path=f"{run}/archive_attempts",
+        parsed=parsed,
+    )
+    return final.select(
+        *MONTH_KEY, "records_count", "archived", "archive_attempts", "last_attempt_at", "copied_rows"
+    )
+
+
 def pending_archive_months(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger months waiting for an archive copy."""
     p = ledger.pending_archive(

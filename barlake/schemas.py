@@ -88,6 +88,11 @@ ASSET_COLUMNS = [
     "updated_at",
 ]
 
+ASSET_SCHEMA = (
+    "ticker string, exchange string, is_active boolean, fetch_frequency_hours int, "
+    "created_at timestamp, updated_at timestamp"
+)
+
 REQUEST_COLUMNS = [
     "request_id",
     "ticker",

@@ -6,8 +6,9 @@ latest landing counts (latest ``landed_at``, then the greatest body text).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from barlake.schemas import LANDED_SCHEMA
 
@@ -28,8 +29,13 @@ def read_payloads(spark: SparkSession, path: str) -> DataFrame:
     The landing folder is laid out as ``request_id=…/ticker=…/exchange=…/<reply file>``; each file
     becomes one row, its text in ``body`` and its modification time in ``landed_at``.
     """
+    return payloads(spark.read, path)
+
+
+def payloads(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The reply files under ``path``, through a batch or a streaming reader."""
     files = (
-        spark.read.schema("value string, request_id bigint, ticker string, exchange string")
+        reader.schema("value string, request_id bigint, ticker string, exchange string")
         .text(path, wholetext=True)
         .withColumn("landed_at", F.col("_metadata.file_modification_time"))
     )

@@ -8,19 +8,14 @@ number.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.schemas import BAR_VALUES, MONTH_KEY, PROVENANCE, STORE_SCHEMA
-
-# Above this many months a literal partition predicate stops paying off; the read then scans the
-# store and keeps the months with a join instead.
-MAX_PRUNED_MONTHS = 20_000
+from barlake.schemas import MONTH_KEY, STORE_SCHEMA
+from barlake.session import run_folder
 
-_STORE_DATA_COLUMNS = [*BAR_VALUES, *PROVENANCE]
+MONTH_SCHEMA = "ticker string, exchange string, year int, month int"
 
 
 def empty_store(spark: SparkSession) -> DataFrame:
@@ -47,66 +42,33 @@ def series_names() -> dict[str, Column]:
     return {c: F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("ticker", "exchange")}
 
 
-def month_keys(months: DataFrame) -> list[tuple]:
-    """Distinct month keys of a DataFrame, collected to the driver (one tuple per month)."""
-    return [tuple(r) for r in months.select(*MONTH_KEY).distinct().collect()]
+def month_set(rows: DataFrame) -> DataFrame:
+    """The distinct month keys of ``rows``, written to the shared folder and read back.
 
-
-def _sql_string(value: str) -> str:
-    """A Spark SQL string literal for any text: every character but ASCII letters and digits is
-    written as a ``\\uXXXX`` escape (UTF-16 code units), so no text can break out of the quotes."""
-    out = []
-    for ch in value:
-        if ch.isascii() and ch.isalnum():
-            out.append(ch)
-        else:
-            units = ch.encode("utf-16-be")
-            out.extend(f"\\u{units[i]:02x}{units[i + 1]:02x}" for i in range(0, len(units), 2))
-    return "'" + "".join(out) + "'"
+    Read from files, the set has a known size, by which Spark decides whether to broadcast it.
+    """
+    spark = rows.sparkSession
+    path = run_folder(spark, "months")
+    rows.select("ticker", "exchange", F.col("year").cast("int"), F.col("month").cast("int")).distinct().write.parquet(path)
+    return spark.read.schema(MONTH_SCHEMA).parquet(path)
 
 
-def month_predicate(keys: Iterable[tuple]) -> Column:
-    """A predicate on the month-key columns only, so Spark can prune partitions with it.
+def in_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """The rows whose month key is in ``months``.
 
-    It is sent to Spark as one SQL expression; the optimizer turns the literal list into a hashed
-    ``InSet``, so checking a partition costs the same whatever the number of months.
+    Over a month-partitioned table this skips other partitions twice. The calendar months go into the
+    plan as literals: there are twelve a year, whatever the number of series. While ``months`` is small
+    enough to broadcast, Spark also prunes by series at run time.
     """
-    keys = list(keys)
-    items = [
-        f"named_struct('ticker', {_sql_string(t)}, 'exchange', {_sql_string(e)}, "
-        f"'year', {int(y)}, 'month', {int(m)})"
-        for t, e, y, m in keys
-    ]
-    if not items:
-        return F.lit(False)
-    active = SparkSession.getActiveSession()
-    if active is not None and active.conf.get("spark.sql.parser.escapedStringLiterals", "false") == "true":
-        return _column_predicate(keys)
-    return F.expr(f"struct(ticker, exchange, year, month) IN ({', '.join(items)})")
-
-
-def _column_predicate(keys: Iterable[tuple]) -> Column:
-    """The same predicate built from Column literals (one call per value; for small lists)."""
-    literals = [
-        F.struct(
-            F.lit(t).alias("ticker"),
-            F.lit(e).alias("exchange"),
-            F.lit(int(y)).cast("int").alias("year"),
-            F.lit(int(m)).cast("int").alias("month"),
-        )
-        for t, e, y, m in keys
-    ]
-    return F.struct(*[F.col(c) for c in MONTH_KEY]).isin(literals)
-
-
-def read_months(spark: SparkSession, root: str, months: DataFrame | list[tuple]) -> DataFrame:
-    """Stored rows of the given months, reading only those partitions."""
-    keys = months if isinstance(months, list) else month_keys(months)
-    store = read_store(spark, root)
-    if len(keys) <= MAX_PRUNED_MONTHS:
-        return store.where(month_predicate(keys))
-    wanted = spark.createDataFrame(keys, "ticker string, exchange string, year int, month int")
-    return store.join(wanted, MONTH_KEY, "left_semi")
+    number = F.col("year") * 100 + F.col("month")
+    calendar = months.select(number.alias("n")).distinct().where("n is not null").collect()
+    wanted = number.isin([r["n"] for r in calendar])
+    return rows.where(wanted).join(months.where(wanted), MONTH_KEY, "left_semi").select(*rows.columns)
+
+
+def read_months(spark: SparkSession, root: str, months: DataFrame) -> DataFrame:
+    """Stored rows of the given months, reading only their partitions."""
+    return in_months(read_store(spark, root), months)
 
 
 def missing_months(spark: SparkSession, root: str, months: DataFrame) -> DataFrame:
@@ -149,23 +111,22 @@ def write_months(bars: DataFrame, root: str, *, presorted: bool = False) -> None
     )
 
 
-def month_file_sizes(spark: SparkSession, root: str, keys: list[tuple]) -> DataFrame:
+def month_file_sizes(spark: SparkSession, root: str, months: DataFrame) -> DataFrame:
     """Bytes on disk per written month: ``(month key, file_size_bytes)``.
 
     Only file metadata is read; no column of the files is decoded.
     """
     store = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(root)
-    files = (
+    files = in_months(
         store.select(
             *series_names().values(),
             "year",
             "month",
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_size").alias("file_size"),
-        )
-        .where(month_predicate(keys))
-        .distinct()
-    )
+        ),
+        months,
+    ).distinct()
     return (
         files.groupBy(*MONTH_KEY)
         .agg(F.sum("file_size").cast("bigint").alias("file_size_bytes"))

@@ -1,4 +1,4 @@
-"""Named Parquet tables in one folder, and plain table writes."""
+"""Named Parquet tables in one folder, plain table writes, and control tables kept in versions."""
 
 from __future__ import annotations
 
@@ -11,13 +11,38 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a control table (ledger, run log, registry) as Parquet."""
+    """Write a table as Parquet."""
     df.write.mode(mode).parquet(path)
 
 
-def read_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read back a table written by :func:`write_table`."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+    """Number of each version under ``path`` and whether its write was completed, oldest first."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [s.getPath().getName() for s in files.listStatus(folder)]
+    return sorted(
+        (int(n[1:]), files.exists(hadoop.Path(f"{path}/{n}/_SUCCESS")))
+        for n in names
+        if n[:1] == "v" and n[1:].isdigit()
+    )
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the newest version of the control table at ``path``.
+
+    Earlier versions stay, so a stopped write loses nothing: readers go on with the last complete one.
+    ``df`` may be computed from the table itself.
+    """
+    numbers = [n for n, _ in _versions(df.sparkSession, path)]
+    df.write.parquet(f"{path}/v{max(numbers, default=0) + 1:08d}")
+
+
+def read_version(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The last complete version of a control table; empty when none was ever completed."""
+    complete = [n for n, done in _versions(spark, path) if done]
+    if not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/v{complete[-1]:08d}")

@@ -105,28 +105,20 @@ def read_bar_state(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], BAR_STATE_SCHEMA)
 
 
-def merge_trades(trades: DataFrame, batch_id: int, root: str, interval: str = "1 minute") -> list[tuple]:
+def merge_trades(trades: DataFrame, batch_id: int, root: str, interval: str = "1 minute") -> None:
     """Fold one batch of new (already deduplicated) trades into the bar table at ``root``."""
     spark = trades.sparkSession
     prepare(spark)
     partial = _partials(trades, interval)
     partial = partial.checkpoint(eager=True)
-    keys = store.month_keys(partial)
-    if not keys:
-        return []
-    current = read_bar_state(spark, root).where(store.month_predicate(keys))
-    applied = [
-        tuple(r[c] for c in MONTH_KEY)
-        for r in current.groupBy(*MONTH_KEY)
-        .agg(F.max("batch_id").alias("b"))
-        .where(F.col("b") == batch_id)
-        .collect()
-    ]
-    todo = [k for k in keys if k not in set(applied)]
-    if not todo:
-        return []
-    pending = partial.where(store.month_predicate(todo))
-    base = current.where(store.month_predicate(todo)).drop("batch_id")
+    months = store.month_set(partial)
+    current = store.in_months(read_bar_state(spark, root), months)
+    applied = current.where(F.col("batch_id") == batch_id).select(*MONTH_KEY).distinct()
+    todo = store.month_set(months.join(applied, MONTH_KEY, "left_anti"))
+    if todo.isEmpty():
+        return
+    pending = partial.join(todo, MONTH_KEY, "left_semi")
+    base = store.in_months(read_bar_state(spark, root), todo).drop("batch_id")
     merged = _combine(base.unionByName(pending)).withColumn("batch_id", F.lit(int(batch_id)))
     cols = [f.strip().split(" ", 1)[0] for f in BAR_STATE_SCHEMA.split(",")]
     (
@@ -138,7 +130,6 @@ def merge_trades(trades: DataFrame, batch_id: int, root: str, interval: str = "1
         .partitionBy(*MONTH_KEY)
         .parquet(root)
     )
-    return todo
 
 
 def resample_stream(

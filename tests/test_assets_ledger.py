@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from barlake.operators import assets as A
 from barlake.operators import ledger as L
 from barlake.plans import jobs
+from barlake.schemas import ASSET_SCHEMA
+from barlake.sources.tables import read_version
 from barlake.schemas import PROGRESS_SCHEMA
 
 NOW = dt.datetime(2025, 1, 15, tzinfo=dt.timezone.utc)
@@ -53,7 +55,7 @@ def test_sync_actions_and_second_sync(spark, scratch):
         ("x", "v1"): ("deactivated", False),
     }
     assert {r["action"] for r in report.collect()} == {"reactivated", "unchanged", "inserted", "deactivated"}
-    again, _ = jobs.sync_watchlist(spark, spark.read.parquet(path), wl, NOW)
+    again, _ = jobs.sync_watchlist(spark, read_version(spark, path, ASSET_SCHEMA), wl, NOW)
     assert {r["action"] for r in again.collect()} == {"unchanged"}
     refused = A.sync_actions(reg, wl, remove_orphans=True).where(F.col("action") == "error").collect()
     assert {(r["ticker"], r["is_active"]) for r in refused} == {("X", True), ("x", True)}

@@ -11,6 +11,7 @@ from barlake.plans import jobs
 from barlake.schemas import PROGRESS_SCHEMA
 from barlake.sources import store
 from barlake.sources.landing import read_payloads
+from barlake.sources.tables import read_version
 
 NOW = dt.datetime(2025, 1, 15, tzinfo=dt.timezone.utc)
 OLD = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
@@ -37,7 +38,7 @@ def test_landing_folder_feeds_the_ingest(spark, scratch):
     assert rows[2]["body"].startswith('{"error"')
     root = f"{scratch}/store"
     res = jobs.ingest(spark, root, read_payloads(spark, landing), NOW)
-    assert res.keys == [("BTC/USD", "x", 2024, 1)]
+    assert [tuple(r) for r in res.months.collect()] == [("BTC/USD", "x", 2024, 1)]
     files = store.list_store_files(spark, root).collect()
     assert len(files) == 1 and files[0]["length"] > 0 and files[0]["path"].endswith(".parquet")
 
@@ -79,7 +80,7 @@ def test_archive_pending_copies_due_months_once(spark, scratch):
     assert (out[1]["success"], out[1]["archive_attempts"], out[1]["copied_rows"]) == (True, 1, 1)
     assert (out[2]["success"], out[2]["archive_attempts"], out[2]["copied_rows"]) == (False, 3, 0)
     assert store.read_store(spark, archive).count() == 1
-    ledger = {(r["ticker"], r["month"], r["year"]): r for r in spark.read.parquet(f"{scratch}/ledger").collect()}
+    ledger = {(r["ticker"], r["month"], r["year"]): r for r in read_version(spark, f"{scratch}/ledger", PROGRESS_SCHEMA).collect()}
     assert ledger[("A", 1, 2024)]["archived"] is True and ledger[("A", 1, 2025)]["archive_attempts"] == 0
 
     # Archived months are no longer pending; the failed month hit the limit; nothing is due.

@@ -44,6 +44,10 @@ def store_rows(spark, root):
     )
 
 
+def keys(months):
+    return sorted(tuple(r) for r in months.collect())
+
+
 def files_sorted(root):
     for f in glob.glob(os.path.join(root, "**", "*.parquet"), recursive=True):
         ts = pq.read_table(f, columns=["timestamp"]).column("timestamp").to_pylist()
@@ -54,7 +58,7 @@ def test_first_write_keeps_only_needed_columns(spark, scratch):
     root = f"{scratch}/store"
     res = jobs.ingest(spark, root, landed(spark, [(1, "BTCUSD", "tiingo", [bar(0, 1.0, open=1), bar(1, 2.0, open=2)])]), NOW)
     rows = store.read_store(spark, root).select(*STORED_BAR_COLUMNS).collect()
-    assert len(rows) == 2 and res.keys == [("BTCUSD", "tiingo", 2024, 1)]
+    assert len(rows) == 2 and keys(res.months) == [("BTCUSD", "tiingo", 2024, 1)]
     assert {r["ticker"] for r in rows} == {"BTCUSD"}
     assert "date" not in store.read_store(spark, root).columns
 
@@ -99,7 +103,7 @@ def test_offset_time_goes_to_utc_month(spark, scratch):
     root = f"{scratch}/store"
     b = [{"date": "2024-01-31T23:30:00-05:00", "close": 1.0}, {"timestamp": "2024-01-15T00:00:00Z", "close": 2.0}]
     res = jobs.ingest(spark, root, landed(spark, [(1, "B", "t", b)]), NOW)
-    assert sorted(res.keys) == [("B", "t", 2024, 1), ("B", "t", 2024, 2)]
+    assert keys(res.months) == [("B", "t", 2024, 1), ("B", "t", 2024, 2)]
 
 
 def test_untimed_bar_rejects_the_whole_request(spark, scratch):
@@ -107,7 +111,7 @@ def test_untimed_bar_rejects_the_whole_request(spark, scratch):
     b = [bar(0, 1.0), {"close": 2.0}]
     res = jobs.ingest(spark, root, landed(spark, [(1, "B", "t", b), (2, "C", "t", [bar(0, 3.0)])]), NOW,
                       quarantine_path=f"{scratch}/quarantine")
-    assert res.keys == [("C", "t", 2024, 1)]
+    assert keys(res.months) == [("C", "t", 2024, 1)]
     q = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert [(r["request_id"], r["reason"]) for r in q] == [(1, "bar_without_time")]
 
@@ -150,11 +154,31 @@ def test_missing_months_are_reported(spark, scratch):
     assert [tuple(r) for r in store.missing_months(spark, root, months).collect()] == [("B", "t", 2024, 3)]
 
 
-def test_read_months_prunes_partitions(spark, scratch):
+def test_read_months_opens_only_their_files(spark, scratch):
     root = f"{scratch}/store"
-    jobs.ingest(spark, root, landed(spark, [(1, "B", "t", [bar(0, 1.0)])]), NOW)
-    plan = store.read_months(spark, root, [("B", "t", 2024, 1)])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partition" in plan.lower()
+    may = [{"date": "2024-05-01T00:00:00Z", "close": 1.0}]
+    rows = [(i, f"T{i}", "t", may if i % 2 else [bar(0, 1.0)]) for i in range(1, 9)]
+    jobs.ingest(spark, root, landed(spark, rows), NOW)
+    # Every other file is spoilt on purpose, so a read that opened one would fail.
+    for path in glob.glob(f"{root}/ticker=*/**/*.parquet", recursive=True):
+        if "ticker=T2/" not in path:
+            with open(path, "wb") as f:
+                f.write(b"spoilt")
+    wanted = spark.createDataFrame([("T2", "t", 2024, 1), ("T9", "t", 2024, 1)], store.MONTH_SCHEMA)
+    got = store.read_months(spark, root, store.month_set(wanted))
+    assert [r["ticker"] for r in got.collect()] == ["T2"]
+
+
+def test_stopped_ledger_write_loses_no_row(spark, scratch):
+    from barlake.sources.tables import read_version, write_version
+
+    path = f"{scratch}/ledger"
+    assert read_version(spark, path, "id bigint").count() == 0
+    write_version(spark.range(3), path)
+    os.makedirs(f"{path}/v00000002/_temporary")  # what a write stopped half-way leaves behind
+    assert read_version(spark, path, "id bigint").count() == 3
+    write_version(read_version(spark, path, "id bigint").where("id > 0"), path)
+    assert sorted(r["id"] for r in read_version(spark, path, "id bigint").collect()) == [1, 2]
 
 
 def test_mark_complete_months_reads_only_unmarked_past_months(spark, scratch):

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import json
+import os
 
 from barlake.operators.resample import resample_bars
 from barlake.plans import jobs
 from barlake.schemas import LANDED_SCHEMA, TICK_SCHEMA
 from barlake.sources import store
+from barlake.sources.landing import read_payloads
 from barlake.streaming import ingest_stream as ing
 from barlake.streaming import resample_stream as rs
 
@@ -70,6 +72,23 @@ def test_ingest_stream_equals_batch_across_restarts(spark, scratch):
     assert spark.read.parquet(f"{scratch}/runs").count() == 5
 
 
+def test_raw_reply_files_equal_batch(spark, scratch):
+    landing, root = f"{scratch}/replies", f"{scratch}/stream"
+    for rid, ticker, exchange, text, _ in [r for chunk in LANDINGS for r in chunk]:
+        folder = f"{landing}/request_id={rid}/ticker={ticker}/exchange={exchange}"
+        os.makedirs(folder)
+        with open(f"{folder}/reply.json", "w") as f:
+            f.write(text)
+    q = ing.ingest_stream(
+        spark, landing, root, f"{scratch}/cp", ledger_path=f"{scratch}/ledger", runs_path=f"{scratch}/runs",
+        touched_path=f"{scratch}/touched", now=NOW, max_files_per_trigger=2, raw_files=True,
+    )
+    q.awaitTermination()
+    jobs.ingest(spark, f"{scratch}/batch", read_payloads(spark, landing), NOW)
+    assert rows(spark, root) == rows(spark, f"{scratch}/batch")
+    assert len(rows(spark, root)) == 6
+
+
 def tick(i, minute, second, price, recv_delay_s=0):
     ts = T0 + dt.timedelta(minutes=minute, seconds=second)
     return (i, "A", "x", ts, price, 1.0 + i, "buy", ts + dt.timedelta(seconds=recv_delay_s))
