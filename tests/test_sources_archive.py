@@ -84,7 +84,7 @@ def test_archive_pending_copies_due_months_once(spark, scratch):
     assert ledger[("A", 1, 2024)]["archived"] is True and ledger[("A", 1, 2025)]["archive_attempts"] == 0
 
     # Archived months are no longer pending; the failed month hit the limit; nothing is due.
-    again = jobs.archive_pending(spark, root, f"{scratch}/archive2", spark.read.parquet(f"{scratch}/ledger"), reg, NOW)
+    again = jobs.archive_pending(spark, root, f"{scratch}/archive2", read_version(spark, f"{scratch}/ledger", PROGRESS_SCHEMA), reg, NOW)
     assert (again.archived, again.failures, again.outcomes) == (0, "", None)
     assert not os.path.exists(f"{scratch}/archive2")
 
