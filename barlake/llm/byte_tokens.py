@@ -48,6 +48,7 @@ class ByteTokenizer:
         ranks = {bytes(letters[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
         self.bpe = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.special = list(special)
+        self.bytes_of = {i: token for token, i in ranks.items()}
         self.size = self.bpe.max_token_value + 1
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self.words = _Words(self.bpe, self.dtype)
@@ -61,6 +62,16 @@ class ByteTokenizer:
         return np.frombuffer(start + b"".join(map(self.words.__getitem__, words)), self.dtype)
 
 
+class PlainByteTokenizer:
+    """Token ids of texts in which the strings of special tokens are ordinary text."""
+
+    def __init__(self, path: str) -> None:
+        own = ByteTokenizer(path)
+        #: The bytes of each token, by id.
+        self.texts = [own.bytes_of.get(i, b"") for i in range(own.size)]
+        self.encode = own.bpe.encode_ordinary
+
+
 @lru_cache(maxsize=2)
 def byte_tokenizer(path: str) -> ByteTokenizer:
     """The tokenizer of a file, loaded once per process."""

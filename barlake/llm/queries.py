@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import exact_index, language, packing, repeats, simhash, term_fingerprints, toxicity, url_verdicts, word_tokens
+from barlake.llm import alignment, exact_index, language, large_item_packing, packing, phrases, repeats, simhash, term_fingerprints, toxicity, url_verdicts, word_tokens
 from barlake.sources.tables import read_table
 
 
@@ -72,3 +72,19 @@ def round_trip_words(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Term fingerprints of every document, of an edited copy, and how alike they are."""
     return term_fingerprints.compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens align between a byte-level vocabulary and a piece vocabulary."""
+    docs = read_table(spark, folder, "documents")
+    return alignment.score_alignments(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def pack_whole_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in as few sequences of at most 1,024 tokens as possible, cutting only longer documents."""
+    return large_item_packing.pack_whole_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two or three words in each language of the documents."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
