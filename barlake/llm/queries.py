@@ -27,7 +27,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once all 400-byte strings that occur elsewhere are cut."""
     cleaned = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return cleaned.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return cleaned.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", F.col("kept").alias("text"))
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:

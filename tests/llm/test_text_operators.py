@@ -277,3 +277,24 @@ def test_tokens_of_documents_across_blocks(spark, scratch):
         want |= {(name, k): (start, stop - start) for k, (start, stop) in enumerate(zip([0, *ends], ends, strict=False))}
     got = {(os.path.basename(r.file), r.document): (r.start, r.n_tokens) for r in token_files.document_tokens(spark, scratch, 9, block=64).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("length", [250, 400])
+def test_long_passages_are_cut_at_their_exact_ends(spark, length):
+    draw = random.Random(length)
+    say = lambda words: " ".join("".join(draw.choice("etaoinshr") for _ in range(draw.randint(2, 8))) for _ in range(words))
+    passages = [say(draw.randint(51, 75)) for _ in range(12)]
+    texts = [f"{say(draw.randint(0, 30))} {draw.choice(passages)} {say(draw.randint(0, 30))}" for _ in range(60)] + [say(300) for _ in range(10)]
+    texts += [passages[0] * 3, say(20) + passages[1][: length - 1], say(20) + passages[1][:length]]
+    data, seen = [t.encode() for t in texts], Counter()
+    for t in data:
+        seen.update(t[i : i + length] for i in range(len(t) - length + 1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in repeats.remove_repeats(docs, length).collect():
+        text = data[r.doc.doc_id]
+        covered = np.zeros(len(text), bool)
+        for i in range(len(text) - length + 1):
+            if seen[text[i : i + length]] > 1:
+                covered[i : i + length] = True
+        kept = bytes(b for b, c in zip(text, covered, strict=True) if not c)
+        assert (r.n_removed, r.kept) == (int(covered.sum()), kept.decode())
