@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import islice
 from typing import Any
 
 
 class Remembered(dict):
     """Maps words to results; ``work`` gives those of new words, many at once.
 
-    When more than ``limit`` words are held, those that the latest request did not use are forgotten, so words
-    that occur everywhere stay. Words longer than ``longest`` are forgotten first.
+    Once more than ``limit`` words are held, the half met last is forgotten: words that occur everywhere are met early.
     """
 
-    def __init__(self, work: Callable[[list[str]], Iterable[Any]], limit: int, longest: int = 64) -> None:
-        self.work, self.limit, self.longest = work, limit, longest
+    def __init__(self, work: Callable[[list[str]], Iterable[Any]], limit: int) -> None:
+        self.work, self.limit = work, limit
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all ``words`` are known."""
         if len(self) + len(words) > self.limit:
-            kept = {w: self[w] for w in self.keys() & words if len(w) <= self.longest}
+            kept = list(islice(self.items(), self.limit // 2))
             self.clear()
             self.update(kept)
         new = list(words - self.keys())

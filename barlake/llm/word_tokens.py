@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -15,13 +17,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.llm.remembered import Remembered
+
 #: How the vocabulary's pre-tokeniser finds words; all else is dropped.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: White space in the sense of Unicode, which leaves out four control characters that ``str.split`` takes for it.
 _SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 _CONTROLS = re.compile("[\x1c-\x1f]")
-#: Words and blank-separated chunks whose ids a process remembers; each memory is cleared when it is full.
-REMEMBERED = 400_000
+#: Words and blank-separated chunks whose ids a process remembers; a full memory forgets the later half.
+REMEMBERED = 600_000
 END = "</w>"
 
 
@@ -42,7 +46,11 @@ class WordTokenizer:
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.decimals = [str(i) for i in range(len(self.names))]
         self.length = [len(t.removesuffix(END)) for t in self.names]
-        self.longest = max(self.length[i] for i in self.vocab.values())
+        #: All beginnings of tokens, and a node for each one met: the node after every next letter, its own text (under
+        #: None), and the tokens that its text ends in, longest first (under "").
+        self.beginnings = {token[:k] for token in self.vocab for k in range(self.length[self.vocab[token]] + 1)} | self.vocab.keys()
+        self.root: dict = {None: "", "": ()}
+        self.nodes = {"": self.root}
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(stored["model"]["merges"]):
@@ -55,8 +63,8 @@ class WordTokenizer:
         self.letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
         self.edges: tuple[dict, dict] = ({}, {})
         self.apart: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.words = Remembered(lambda words: map(self.encode_words(words).__getitem__, words), REMEMBERED)
+        self.chunks = Remembered(self._encode_chunks, REMEMBERED)
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -91,14 +99,27 @@ class WordTokenizer:
         self.apart[left, right] = apart
         return apart
 
-    def _last(self, prefix: str, size: int, end: str, states: list[int]) -> int:
-        """The last token of the encoding of a prefix, from the states of the shorter ones; only one fits."""
-        for start in range(size - 1, max(0, size - self.longest) - 1, -1):
-            token = self.vocab.get(prefix[start:size] + end)
-            if token is not None and (not start or self.stays_apart(states[start], token)):
-                if start or size == 1 or self._whole(token):
+    def _follow(self, node: dict, letter: str) -> dict:
+        """The node of the longest ending of a node's text and a letter that begins a token."""
+        text = node[None] + letter
+        while text not in self.beginnings:
+            text = text[1:]
+        if text not in self.nodes:
+            self.nodes[text] = {None: text, "": tuple(self.vocab[text[i:]] for i in range(len(text)) if text[i:] in self.vocab)}
+        node[letter] = self.nodes[text]
+        return node[letter]
+
+    def _last(self, ending: tuple[int, ...], size: int, states: list[int]) -> int:
+        """The last token of the encoding of a prefix that ends in the tokens ``ending``, from the states of the shorter ones; only one fits."""
+        for token in ending:  # most often it is the first
+            start = size - self.length[token]
+            if start:
+                apart = self.apart.get((states[start], token))
+                if self.stays_apart(states[start], token) if apart is None else apart:
                     return token
-        raise ValueError(f"no token ends {prefix[:size]!r}")
+            elif size == 1 or self._whole(token):
+                return token
+        raise ValueError("no token ends a prefix")
 
     def _whole(self, token: int) -> bool:
         """Whether a token's own text encodes to it, which holds if its two parts would not stay apart."""
@@ -107,29 +128,40 @@ class WordTokenizer:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of distinct words, as bytes. Sorted words are the trie in depth-first order; the list of states is its path."""
-        out, path, states = {}, "", [-1]
-        for symbols, word in sorted((w.encode().decode("latin-1").translate(self.letters), w) for w in words):
-            shared = 0
-            for a, b in zip(path, symbols, strict=False):
-                if a != b:
-                    break
-                shared += 1
+        out, path, states, nodes = {}, "", [-1], [self.root]
+        # Printable letters of one byte stand for themselves.
+        spelt = ((w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.letters), w) for w in words)
+        for symbols, word in sorted(spelt):
             size = len(symbols)
-            del states[min(shared, len(states) - 1) + 1 :]
-            for k in range(len(states), size):
-                states.append(self._last(symbols, k, "", states))
+            shared = min(size, len(states)) - 1
+            while path[:shared] != symbols[:shared]:
+                shared -= 1
+            del states[shared + 1 :], nodes[shared + 1 :]
+            node = nodes[-1]
+            for k in range(shared + 1, size):
+                node = node.get(symbols[k - 1]) or self._follow(node, symbols[k - 1])
+                nodes.append(node)
+                states.append(self._last(node[""], k, states))
+            node = node.get(symbols[-1]) or self._follow(node, symbols[-1])
+            node = node.get(END) or self._follow(node, END)
             path = symbols
-            ids, at, token = [], size, self._last(symbols, size, END, states)
+            ids, at, token = [], size, self._last(node[""], size, states)
             while True:
                 ids.append(token)
                 at -= self.length[token]
                 if not at:
                     break
                 token = states[at]
-            out[word] = np.array(ids[::-1], np.uint32).tobytes()
+            out[word] = array("I", ids[::-1]).tobytes()
         return out
 
     def _pieces(self, chunk: str) -> list[str | int]:
+        if chunk.isascii():
+            # Most chunks are one word, or one and a mark.
+            if chunk.isalpha():
+                return [chunk.lower()]
+            if chunk[:-1].isalpha() and not chunk[-1].isalnum() and chunk[-1].isprintable():
+                return [chunk[:-1].lower(), chunk[-1]]
         parts = self.split.split(chunk) if self.split and "<" in chunk else [chunk]
         out: list[str | int] = []
         for part in parts:
@@ -139,22 +171,24 @@ class WordTokenizer:
                 out += _WORDS.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
         return out
 
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        pieces = list(map(self._pieces, chunks))
+        self.words.learn({p for found in pieces for p in found if isinstance(p, str)})
+        known = self.words
+        return [
+            known[found[0]] if len(found) == 1 and isinstance(found[0], str) else b"".join([known[p] if isinstance(p, str) else np.uint32(p).tobytes() for p in found])
+            for found in pieces
+        ]
+
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts."""
         split = [_SPACE.split(t) if _CONTROLS.search(t) else t.split() for t in texts]
-        new = set().union(*split) - self.chunks.keys()
-        if len(self.chunks) + len(new) > REMEMBERED:
-            self.chunks.clear()
-            new = set().union(*split)
-        pieces = {chunk: self._pieces(chunk) for chunk in new}
-        wanted = {p for found in pieces.values() for p in found if isinstance(p, str)} - self.words.keys()
-        if len(self.words) + len(wanted) > REMEMBERED:
-            self.words.clear()
-            wanted = {p for found in pieces.values() for p in found if isinstance(p, str)}
-        self.words |= self.encode_words(wanted)
-        for chunk, found in pieces.items():
-            self.chunks[chunk] = b"".join(self.words[p] if isinstance(p, str) else np.uint32(p).tobytes() for p in found)
-        return [np.frombuffer(b"".join(map(self.chunks.__getitem__, words)), np.uint32) for words in split]
+        known = [list(map(self.chunks.get, words)) for words in split]
+        self.chunks.learn({w for words, found in zip(split, known, strict=True) for w, ids in zip(words, found, strict=True) if ids is None})
+        return [
+            np.frombuffer(b"".join([self.chunks[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]), np.uint32)
+            for words, found in zip(split, known, strict=True)
+        ]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids: the file names no decoder, so tokens are joined by spaces as they are."""
@@ -164,7 +198,9 @@ class WordTokenizer:
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a file, loaded once per process."""
-    return WordTokenizer(path)
+    tokens = WordTokenizer(path)
+    gc.freeze()  # its tables live as long as the process, so the collector need not walk them again and again
+    return tokens
 
 
 #: Characters of text encoded together.
