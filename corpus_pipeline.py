@@ -14,6 +14,9 @@ from barlake.llm.queries import tokenizer_file
 from barlake.llm.rows import materialise
 from barlake.sources.tables import read_table
 
+#: Bytes of the shortest passage that is cut wherever it occurs twice: some 50 words of prose with short words.
+PASSAGE_BYTES = 250
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters or unlike every language of the corpus."""
@@ -34,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur more than once; ``n_chars`` follows the text."""
     new = {"text": F.col("kept").alias("text"), "n_chars": F.length("kept").cast("long").alias("n_chars")}
-    return repeats.remove_repeats(docs).select(*[new.get(c, F.col(f"doc.`{c}`")) for c in docs.columns])
+    return repeats.remove_repeats(docs, PASSAGE_BYTES).select(*[new.get(c, F.col(f"doc.`{c}`")) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
