@@ -5,7 +5,7 @@ not hold a long history. The classes, first rule that holds:
 
 - ``api_error``: not valid JSON (empty text, HTML, truncated) or an object with an ``error`` key;
 - ``invalid_format``: not a non-empty array, or its first element is not an object;
-- ``no_price_data``: the first element has no ``priceData``, or it is null or an empty array;
+- ``no_price_data``: the first element's ``priceData`` is missing or anything but a non-empty array;
 - ``ok``: otherwise. Elements after the first never matter.
 """
 
@@ -82,19 +82,13 @@ def price_data(v: Column) -> Column:
     return F.transform(v["envelopes"][0]["priceData"], lambda bar: F.try_variant_get(bar, "$", RAW_BAR))
 
 
-def body_class(v: Column, body: Column | str = "body") -> Column:
-    """Class of a parsed reply, one of :data:`BODY_CLASSES`.
-
-    The text of the reply is only looked at where the first ``priceData`` is not an array.
-    """
-    bars = v["envelopes"][0]["priceData"]
-    text = F.col(body) if isinstance(body, str) else body
+def body_class(v: Column) -> Column:
+    """Class of a parsed reply, one of :data:`BODY_CLASSES`."""
     return (
         F.when(v.isNull() | v["error"], F.lit(API_ERROR))
         .when(v["envelopes"].isNull(), F.lit(INVALID_FORMAT))
-        .when(F.size(bars) > 0, F.lit(OK))
-        .when(bars.isNotNull() | F.get_json_object(text, "$[0].priceData").isNull(), F.lit(NO_PRICE_DATA))
-        .otherwise(F.lit(OK))
+        .when(F.size(v["envelopes"][0]["priceData"]) > 0, F.lit(OK))
+        .otherwise(F.lit(NO_PRICE_DATA))
     )
 
 

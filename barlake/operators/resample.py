@@ -7,7 +7,9 @@ Intervals without a trade give no bar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BAR_GROUP = ["ticker", "exchange", "timestamp"]
@@ -27,7 +29,7 @@ def clean_ticks(ticks: DataFrame, interval: str) -> DataFrame:
     """
     t = ticks.where(F.col("price").isNotNull() & F.col("size").isNotNull())
     w = Window.partitionBy("tick_id").orderBy(
-        "recv_at", "ts", "ticker", "exchange", "price", "size"
+        "recv_at", "ts", "ticker", "exchange", "price", "size", "side"
     )
     first = t.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     return first.select(
@@ -37,6 +39,7 @@ def clean_ticks(ticks: DataFrame, interval: str) -> DataFrame:
         "ts",
         "price",
         "size",
+        "side",
         bucket_start("ts", interval).alias("timestamp"),
     )
 
@@ -56,6 +59,11 @@ def bar_aggregates():
     ]
 
 
-def resample_bars(ticks: DataFrame, interval: str = "1 minute") -> DataFrame:
-    """One OHLCV bar per ``(ticker, exchange, interval start)`` that holds a trade."""
-    return clean_ticks(ticks, interval).groupBy(*BAR_GROUP).agg(*bar_aggregates())
+def side_volumes():
+    """Volume of a bar's trades by side: ``buyVolume`` and ``sellVolume``, 0 where there are none."""
+    return [F.sum(F.when(F.col("side") == s, F.col("size")).otherwise(0.0)).alias(f"{s}Volume") for s in ("buy", "sell")]
+
+
+def resample_bars(ticks: DataFrame, interval: str = "1 minute", extra: Sequence[Column] = ()) -> DataFrame:
+    """One OHLCV bar per ``(ticker, exchange, interval start)`` that holds a trade, with ``extra`` aggregates of its trades."""
+    return clean_ticks(ticks, interval).groupBy(*BAR_GROUP).agg(*bar_aggregates(), *extra)

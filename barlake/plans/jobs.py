@@ -30,6 +30,7 @@ from barlake.schemas import (
 )
 from barlake.session import prepare, shared_folder
 from barlake.sources import store
+from barlake.sources.positional import FILES_AT_ONCE, read_positional_store
 from barlake.sources.tables import read_version, write_table, write_version
 
 
@@ -52,6 +53,31 @@ def import_store(spark: SparkSession, bars: DataFrame, root: str) -> None:
     store.write_months(bars, root)
 
 
+def import_positional_store(spark: SparkSession, old_root: str, root: str) -> DataFrame:
+    """Move the files of an older layout into the store at ``root``; return one row per imported month.
+
+    Every bar goes to the UTC month of its time, and of several rows for one minute one stays whole, always the same.
+    The old files stay as they are. Importing them again writes the same months. The report counts the ``bars`` of a month,
+    the ``rows_read`` and ``source_files`` that held them, and gives its ``first_bar`` and ``last_bar``.
+    """
+    prepare(spark)
+    at_once = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(at_once)
+    spark.conf.set(at_once, str(FILES_AT_ONCE))
+    try:
+        rows = materialize(bar_ops.assign_month(read_positional_store(spark, old_root)))
+    finally:
+        spark.conf.set(at_once, before)
+    store.write_months(bar_ops.merge_months(rows.drop("source_file"), store.empty_store(spark)), root, presorted=True)
+    return rows.groupBy(*MONTH_KEY).agg(
+        F.count_distinct("timestamp").alias("bars"),
+        F.count("*").alias("rows_read"),
+        F.count_distinct("source_file").alias("source_files"),
+        F.min("timestamp").alias("first_bar"),
+        F.max("timestamp").alias("last_bar"),
+    )
+
+
 def upsert_bars(
     spark: SparkSession,
     root: str,
@@ -59,6 +85,7 @@ def upsert_bars(
     months: DataFrame | None = None,
     *,
     incoming_wins: bool = False,
+    extra_columns: dict[str, str] | None = None,
 ) -> DataFrame:
     """Merge month-assigned bars into the months they touch; return the touched month keys.
 
@@ -66,8 +93,11 @@ def upsert_bars(
     partition overwrite); every other month keeps its files. Merging the same batch again changes
     nothing. By default the latest provenance wins; with ``incoming_wins`` every incoming bar
     replaces the stored bars of its minute (for bars rebuilt from complete inputs, such as trades).
+    ``extra_columns`` names further columns of ``bars`` that the store keeps from now on, with their types.
     """
     prepare(spark)
+    if extra_columns:
+        store.declare_columns(spark, root, extra_columns)
     months = months if months is not None else store.month_set(bars)
     if months.isEmpty():
         raise EmptyBatchError("No data to save")
@@ -241,6 +271,7 @@ def copy_months(
     src = store.read_months(spark, root, wanted)
     failure = None
     try:
+        store.declare_columns(spark, archive_root, store.extra_columns(spark, root))
         store.write_months(src, archive_root)
     except Exception as e:  # any storage fault; its first line goes to the attempt log
         failure = f"Archive could not be written: {str(e).strip().splitlines()[0][:300] if str(e).strip() else type(e).__name__}"

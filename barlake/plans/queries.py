@@ -22,7 +22,7 @@ from barlake.operators import audit
 from barlake.operators import bars as bar_ops
 from barlake.operators import ledger
 from barlake.operators import requests as req_ops
-from barlake.operators.resample import resample_bars
+from barlake.operators.resample import resample_bars, side_volumes
 from barlake.plans import jobs
 from barlake.schemas import (
     BAR_VALUES,
@@ -312,6 +312,21 @@ def upsert_month_bars(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.touched_rows(spark, root, months)
 
 
+def upsert_bars_with_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge bars built from trades, with their volume by side, then the landed bars, which have none; return the touched months."""
+    run = run_folder(spark, "upsert-extra")
+    trades = resample_bars(_t(spark, folder, "trade_ticks"), "1 minute", side_volumes())
+    trades = jobs.materialize(bar_ops.assign_month(trades))
+    landed = bar_ops.accepted_bars(jobs.materialize(_parsed(spark, folder)))
+    first, second = store.month_set(trades), store.month_set(landed)
+    months = store.month_set(first.union(second))
+    root = _store_from_table(spark, folder, run, months)
+    columns = {"buyVolume": "double", "sellVolume": "double"}
+    jobs.upsert_bars(spark, root, trades, first, incoming_wins=True, extra_columns=columns)
+    jobs.upsert_bars(spark, root, landed, second)
+    return store.read_months(spark, root, months).select(*STORED_BAR_COLUMNS, *columns)
+
+
 def write_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Write the accepted bars into an empty store and read it back."""
     root = f"{run_folder(spark, 'write')}/store"

@@ -11,9 +11,8 @@ classed AS (
       WHEN json_array_length(body) = 0 THEN 'invalid_format'
       WHEN json_type(body, '$[0]') <> 'OBJECT' THEN 'invalid_format'
       WHEN NOT list_contains(json_keys(body, '$[0]'), 'priceData') THEN 'no_price_data'
-      WHEN json_type(body, '$[0].priceData') = 'NULL' THEN 'no_price_data'
-      WHEN json_type(body, '$[0].priceData') = 'ARRAY'
-           AND json_array_length(body, '$[0].priceData') = 0 THEN 'no_price_data'
+      WHEN json_type(body, '$[0].priceData') <> 'ARRAY' THEN 'no_price_data'
+      WHEN json_array_length(body, '$[0].priceData') = 0 THEN 'no_price_data'
       ELSE 'ok'
     END AS class
   FROM latest

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from barlake.schemas import LANDED_SCHEMA
+from barlake.schemas import LANDED_SCHEMA, SERIES
 
 
 def latest_landings(landed: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def payloads(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame
         .text(path, wholetext=True)
         .withColumn("landed_at", F.col("_metadata.file_modification_time"))
     )
-    return files.select(
-        "request_id", "ticker", "exchange", F.col("value").alias("body"), "landed_at"
-    )
+    # An empty name comes back as NULL from a folder.
+    series = [F.coalesce(c, F.lit("")).alias(c) for c in SERIES]
+    return files.select("request_id", *series, F.col("value").alias("body"), "landed_at")
 
 
 def read_landed_table(spark: SparkSession, path: str) -> DataFrame:

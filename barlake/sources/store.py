@@ -14,23 +14,55 @@ from pyspark.sql import functions as F
 
 from barlake.schemas import MONTH_KEY, STORE_SCHEMA
 from barlake.session import run_folder
+from barlake.sources.tables import read_version, versions, write_version
 
 MONTH_SCHEMA = "ticker string, exchange string, year int, month int"
 
 
+def extra_columns(spark: SparkSession, root: str) -> dict[str, str]:
+    """Columns beyond the usual ones that the store at ``root`` keeps, with their types."""
+    path = f"{root}/_columns"
+    if not versions(spark, path):
+        return {}
+    return {r["name"]: r["kind"] for r in read_version(spark, path, "name string, kind string").collect()}
+
+
+def declare_columns(spark: SparkSession, root: str, columns: dict[str, str]) -> None:
+    """Make the store keep further bar columns; months written before hold NULL there.
+
+    The declaration lies next to the months, so every later write keeps the columns, even if its bars lack them.
+    """
+    known = extra_columns(spark, root)
+    usual = dict(f.strip().split(" ", 1) for f in STORE_SCHEMA.split(","))
+    changed = [c for c, kind in columns.items() if (known | usual).get(c, kind) != kind]
+    if changed:
+        raise ValueError(f"the store keeps other types for {', '.join(changed)}")
+    new = {c: kind for c, kind in columns.items() if c not in known | usual}
+    if new:
+        rows = spark.createDataFrame(list((known | new).items()), "name string, kind string")
+        write_version(rows, f"{root}/_columns")
+
+
+def _schema(spark: SparkSession, root: str) -> str:
+    return ", ".join([*(f"`{c}` {kind}" for c, kind in extra_columns(spark, root).items()), STORE_SCHEMA])
+
+
 def empty_store(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], STORE_SCHEMA)
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """All stored bars with their month key and provenance; an absent root is an empty store."""
+    """All stored bars with their month key and provenance; an absent root is an empty store.
+
+    A row without a time only marks a month whose bars were all taken back.
+    """
     try:
-        df = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(root)
+        df = spark.read.schema(_schema(spark, root)).option("basePath", root).parquet(root)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return empty_store(spark)
         raise
-    return df.withColumns(series_names())
+    return df.where("timestamp is not null").withColumns(series_names())
 
 
 def series_names() -> dict[str, Column]:
@@ -78,16 +110,13 @@ def missing_months(spark: SparkSession, root: str, months: DataFrame) -> DataFra
     return wanted.join(present, MONTH_KEY, "left_anti")
 
 
-def _store_types() -> list[tuple[str, str]]:
-    return [tuple(f.strip().split(" ", 1)) for f in STORE_SCHEMA.split(",")]
-
-
-def _store_frame(bars: DataFrame) -> DataFrame:
+def _store_frame(bars: DataFrame, extra: dict[str, str]) -> DataFrame:
     """Project ``bars`` onto the store columns and types; absent columns become NULL."""
+    types = extra | dict(f.strip().split(" ", 1) for f in STORE_SCHEMA.split(","))
     return bars.select(
         *[
             (F.col(name) if name in bars.columns else F.lit(None)).cast(kind).alias(name)
-            for name, kind in _store_types()
+            for name, kind in types.items()
         ]
     )
 
@@ -100,7 +129,7 @@ def write_months(bars: DataFrame, root: str, *, presorted: bool = False) -> None
     by month key and sorted by ``(month key, timestamp)``, as :func:`barlake.operators.bars.
     merge_months` leaves it, so no further shuffle or sort is needed.
     """
-    frame = _store_frame(bars)
+    frame = _store_frame(bars, extra_columns(bars.sparkSession, root))
     if not presorted:
         frame = frame.repartition(*MONTH_KEY).sortWithinPartitions(*MONTH_KEY, "timestamp")
     (

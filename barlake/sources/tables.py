@@ -15,7 +15,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+def versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
     """Number of each version under ``path`` and whether its write was completed, oldest first."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     folder = hadoop.Path(path)
@@ -36,13 +36,13 @@ def write_version(df: DataFrame, path: str) -> None:
     Earlier versions stay, so a stopped write loses nothing: readers go on with the last complete one.
     ``df`` may be computed from the table itself.
     """
-    numbers = [n for n, _ in _versions(df.sparkSession, path)]
+    numbers = [n for n, _ in versions(df.sparkSession, path)]
     df.write.parquet(f"{path}/v{max(numbers, default=0) + 1:08d}")
 
 
 def read_version(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The last complete version of a control table; empty when none was ever completed."""
-    complete = [n for n, done in _versions(spark, path) if done]
+    complete = [n for n, done in versions(spark, path) if done]
     if not complete:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/v{complete[-1]:08d}")

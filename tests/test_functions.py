@@ -122,14 +122,17 @@ REPLY = '[{"ticker": "dotx", "priceData": [{"date": "2022-08-09T10:11:00Z", "ope
         ('[{"priceData": [NaN]}]', "api_error"),
         ('[{"priceData": [1]}, 5, null]', "ok"),
         ('[{"priceData": []}, 5]', "no_price_data"),
-        ('[{"priceData": {"a": 1}}]', "ok"),
-        ('[{"priceData": "none"}]', "ok"),
+        ('[{"priceData": {"a": 1}}]', "no_price_data"),
+        ('[{"priceData": {"a": 1}}, 5]', "no_price_data"),
+        ('[{"priceData": "none"}]', "no_price_data"),
+        ('[{"priceData": 12.5}]', "no_price_data"),
+        ('[{"priceData": true}]', "no_price_data"),
         ('[{"priceData": [{"date": "2024-01-01"}]}, {"error": "x"}]', "ok"),
     ],
 )
 def test_body_classes(spark, body, cls):
     prepare(spark)
-    assert _one(spark, body_class(parse_body("x"), "x"), body) == cls
+    assert _one(spark, body_class(parse_body("x")), body) == cls
 
 
 def test_a_bar_needs_a_full_date(spark):

@@ -5,8 +5,10 @@ import glob
 import json
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.operators import bars as bar_ops
 from barlake.plans import jobs
@@ -209,3 +211,44 @@ def test_mark_complete_months_reads_only_unmarked_past_months(spark, scratch):
     # A second pass keeps February marked and leaves March open.
     again = jobs.mark_complete_months(spark, root, first, NOW)
     assert sorted((r["month"], r["is_month_complete"]) for r in again.collect()) == [(2, True), (3, False)]
+
+
+def test_declared_columns_outlive_batches_without_them(spark, scratch):
+    root, archive = f"{scratch}/store", f"{scratch}/archive"
+    at = lambda minute, month=1: dt.datetime(2024, month, 5, 0, minute, tzinfo=dt.timezone.utc)
+    kind = "ticker string, exchange string, year int, month int, timestamp timestamp, close double"
+    jobs.import_store(spark, spark.createDataFrame([("A", "x", 2024, 1, at(0), 1.0), ("A", "x", 2024, 1, at(1), 1.0), ("A", "x", 2024, 2, at(0, 2), 1.0)], kind), root)
+    sided = spark.createDataFrame([("A", "x", 2024, 1, at(1), 2.0, 7.0), ("A", "x", 2024, 1, at(2), 2.0, 8.0), ("A", "x", 2024, 1, at(3), 2.0, None)], f"{kind}, buyVolume double")
+    jobs.upsert_bars(spark, root, sided, incoming_wins=True, extra_columns={"buyVolume": "double"})
+    months = jobs.upsert_bars(spark, root, spark.createDataFrame([("A", "x", 2024, 1, at(2), 3.0, 9)], f"{kind}, request_id bigint"))
+    held = lambda where: sorted((r.timestamp.minute, r.close, r.buyVolume) for r in store.read_store(spark, where).where("month = 1").collect())
+    want = [(0, 1.0, None), (1, 2.0, 7.0), (2, 3.0, None), (3, 2.0, None)]
+    assert held(root) == want
+    attempts = jobs.copy_months(spark, root, archive, months.withColumn("attempt_no", F.lit(1)), NOW)
+    assert [r.success for r in attempts.collect()] == [True] and held(archive) == want
+    with pytest.raises(ValueError):
+        store.declare_columns(spark, root, {"buyVolume": "string"})
+
+
+def test_old_files_are_imported_once(spark, scratch):
+    ns = lambda *minutes: [int((T0 + dt.timedelta(minutes=m)).timestamp()) * 10**9 + 5 for m in minutes]
+    files = {
+        "A/x/2024/01/A_x_202401.parquet": {"ticker": ["007"] * 4, "exchange": ["b/c"] * 4, "timestamp": pa.array(ns(3, 1, 1, 2), pa.timestamp("ns", "UTC")), "close": [3.0, 1.0, 1.5, 2.0]},
+        # A misfiled bar of the month before, whole numbers as prices, and times in milliseconds without a zone.
+        "A/x/2024/02/A_x_202402.parquet": {"ticker": ["007"] * 2, "exchange": ["b/c"] * 2, "timestamp": pa.array([T0.replace(tzinfo=None), dt.datetime(2024, 2, 1)], pa.timestamp("ms")), "close": [9, 8], "tradesDone": [1.0, 2.0]},
+    }
+    for name, columns in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/old/{name}"))
+        pq.write_table(pa.table(columns), f"{scratch}/old/{name}")
+    before = {f: os.stat(f"{scratch}/old/{f}").st_mtime_ns for f in files}
+    held = []
+    for _ in range(2):
+        report = jobs.import_positional_store(spark, f"{scratch}/old", f"{scratch}/new")
+        got = {(r.ticker, r.exchange, r.year, r.month): (r.bars, r.rows_read, r.source_files) for r in report.collect()}
+        assert got == {("007", "b/c", 2024, 1): (4, 5, 2), ("007", "b/c", 2024, 2): (1, 1, 1)}
+        held.append(sorted((r.timestamp, r.close, r.tradesDone or 0) for r in store.read_store(spark, f"{scratch}/new").collect()))
+    assert held[0] == held[1] and [c for _, c, _ in held[0]] == [9.0, 1.5, 2.0, 3.0, 8.0]
+    for path in glob.glob(f"{scratch}/new/**/*.parquet", recursive=True):
+        times = pq.ParquetFile(path).read(["timestamp"]).column(0).to_pylist()
+        assert times == sorted(times)
+    assert before == {f: os.stat(f"{scratch}/old/{f}").st_mtime_ns for f in files}

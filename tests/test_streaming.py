@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from barlake.operators.resample import resample_bars
 from barlake.plans import jobs
 from barlake.schemas import LANDED_SCHEMA, TICK_SCHEMA
@@ -41,7 +43,7 @@ def rows(spark, root):
 def run_stream(spark, landing, root, base):
     q = ing.ingest_stream(
         spark, landing, root, f"{base}/checkpoint", ledger_path=f"{base}/ledger",
-        runs_path=f"{base}/runs", touched_path=f"{base}/touched", now=NOW, max_files_per_trigger=1,
+        runs_path=f"{base}/runs", deliveries_path=f"{base}/deliveries", now=NOW, max_files_per_trigger=1,
     )
     q.awaitTermination()
 
@@ -65,7 +67,7 @@ def test_ingest_stream_equals_batch_across_restarts(spark, scratch):
     # Replaying every landing (a fresh checkpoint) changes no bar and logs no run twice.
     q = ing.ingest_stream(
         spark, landing, root, f"{scratch}/checkpoint2", ledger_path=f"{scratch}/ledger",
-        runs_path=f"{scratch}/runs", touched_path=f"{scratch}/touched", now=NOW,
+        runs_path=f"{scratch}/runs", deliveries_path=f"{scratch}/deliveries", now=NOW,
     )
     q.awaitTermination()
     assert rows(spark, root) == rows(spark, batch_root)
@@ -81,7 +83,7 @@ def test_raw_reply_files_equal_batch(spark, scratch):
             f.write(text)
     q = ing.ingest_stream(
         spark, landing, root, f"{scratch}/cp", ledger_path=f"{scratch}/ledger", runs_path=f"{scratch}/runs",
-        touched_path=f"{scratch}/touched", now=NOW, max_files_per_trigger=2, raw_files=True,
+        deliveries_path=f"{scratch}/deliveries", now=NOW, max_files_per_trigger=2, raw_files=True,
     )
     q.awaitTermination()
     jobs.ingest(spark, f"{scratch}/batch", read_payloads(spark, landing), NOW)
@@ -89,6 +91,40 @@ def test_raw_reply_files_equal_batch(spark, scratch):
     assert len(rows(spark, root)) == 6
 
 
+def landing_orders():
+    """Replies of three requests over two months; requests 2 and 3 land again, with other bars, with none, and with a broken reply."""
+    later = [T0 + dt.timedelta(hours=h) for h in range(6)]
+    landings = [
+        (1, "A", "x", reply([0, 1, 2], 10.0), later[0]),
+        (2, "A", "x", reply([1, 2, 3], 20.0), later[0]),
+        (2, "A", "x", reply([2], 25.0), later[2]),
+        (3, "A", "x", reply([0, 5], 30.0), later[1]),
+        (3, "A", "x", "<html>busy</html>", later[3]),
+        (4, "B", "y", reply([1], 40.0), later[0]),
+        (4, "B", "y", "[]", later[0]),
+        (5, "A", "x", reply([4], 50.0), later[4]),
+    ]
+    yield [landings[:2], landings[2:4], landings[4:]]
+    yield [landings[4:], landings[2:4], landings[:2]]
+
+
+@pytest.mark.parametrize("order", range(2))
+def test_later_replies_take_back_earlier_bars(spark, scratch, order):
+    batches = list(landing_orders())[order]
+    stored = [("A", "x", 2024, 1, T0, 1.0), ("A", "x", 2024, 2, T0 + dt.timedelta(minutes=9), 2.0)]
+    before = spark.createDataFrame(stored, "ticker string, exchange string, year int, month int, timestamp timestamp, close double")
+    for root in ("batch", "stream"):
+        jobs.import_store(spark, before, f"{scratch}/{root}")
+    result = jobs.ingest(spark, f"{scratch}/batch", spark.createDataFrame([x for b in batches for x in b], LANDED_SCHEMA), NOW)
+    for part in (batches[:1], batches[1:]):  # a stop and a restart between the two
+        for batch in part:
+            spark.createDataFrame(batch, LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        run_stream(spark, f"{scratch}/landing", f"{scratch}/stream", scratch)
+    assert rows(spark, f"{scratch}/stream") == rows(spark, f"{scratch}/batch")
+    touched = ing.touched_months(spark, f"{scratch}/deliveries")
+    assert sorted(map(tuple, touched.collect())) == sorted(map(tuple, result.months.collect()))
+
+
 def tick(i, minute, second, price, recv_delay_s=0):
     ts = T0 + dt.timedelta(minutes=minute, seconds=second)
     return (i, "A", "x", ts, price, 1.0 + i, "buy", ts + dt.timedelta(seconds=recv_delay_s))
