@@ -293,6 +293,33 @@ def reconcile(progress: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_progress(stored: DataFrame, archived: DataFrame, sizes: DataFrame, now: dt.datetime) -> DataFrame:
+    """A new ledger from what the store and the archive hold, for when the old one is lost.
+
+    ``stored`` and ``archived`` are month digests (:func:`barlake.sources.store.month_digests`), ``sizes`` the file
+    sizes of the stored months. A month counts as archived when its copy equals the stored rows or is all that is
+    left, so missing and outdated copies are made again. The last collection is taken to be the day of the last bar.
+    """
+    sides = [d.select(*MONTH_KEY, F.struct("rows", "digest", "last_bar").alias(n)) for d, n in ((stored, "_s"), (archived, "_a"))]
+    both = sides[0].join(sides[1], MONTH_KEY, "full_outer").join(sizes, MONTH_KEY, "left")
+    in_store = F.col("_s").isNotNull()
+    cols = {
+        "last_date_collected": F.to_date(F.coalesce("_s.last_bar", "_a.last_bar")),
+        "is_month_complete": F.lit(False),
+        "records_count": F.coalesce("_s.rows", "_a.rows"),
+        "file_size_bytes": F.col("file_size_bytes"),
+        "local_file_path": F.when(in_store, month_local_path(*MONTH_KEY)),
+        "archive_key": month_object_key(*MONTH_KEY),
+        "archived": ~in_store | F.coalesce(F.col("_s.digest") == F.col("_a.digest"), F.lit(False)),
+        "archive_attempts": F.lit(0),
+        "last_attempt_at": F.lit(None).cast("timestamp"),
+        "archive_error": F.lit(None).cast("string"),
+        "created_at": _ts(now),
+        "updated_at": _ts(now),
+    }
+    return both.select(*MONTH_KEY, *[c.alias(name) for name, c in cols.items()])
+
+
 def stored_minutes(stored: DataFrame) -> DataFrame:
     """Distinct stored minutes per folder month, counting only bars that fall in that month.
 

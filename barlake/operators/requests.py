@@ -218,3 +218,49 @@ def watchlist_backfill(series: DataFrame, first_entries: DataFrame, *, after: in
         "specific_date",
         "start_source",
     )
+
+
+def covered_days(runs: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Spans of days between ``first`` and ``last`` that completed runs have fetched: ``series, from_day, to_day``.
+
+    A run fetches only days that were over when it started, so one without a start time covers nothing.
+    Of the spans that begin on one day only the longest stays: a series has at most one row per day.
+    """
+    day_before = F.date_sub(F.to_date("started_at"), 1)
+    spans = runs.where((F.col("status") == F.lit("completed")) & F.col("started_at").isNotNull()).select(
+        *SERIES,
+        F.greatest("start_date", F.lit(first)).alias("from_day"),
+        F.when(F.col("start_date").isNotNull() & F.col("end_date").isNotNull(), F.least("end_date", day_before, F.lit(last))).alias("to_day"),
+    )
+    return spans.where("from_day <= to_day").groupBy(*SERIES, "from_day").agg(F.max("to_day").alias("to_day"))
+
+
+def plan_uncovered(
+    series: DataFrame, runs: DataFrame, *, after: int, as_of: dt.date, start: str = BACKFILL_START
+) -> DataFrame:
+    """Requests for the days from ``start`` to ``as_of`` that no completed run of a series has fetched.
+
+    One request per longest stretch of such days; a series that is fully covered gets none. Request ids follow
+    ``after`` in the order of series and start day, so planning twice gives the same ids.
+    """
+    first = dt.date.fromisoformat(start)
+    wanted = series.select(*SERIES).distinct()
+    # A span after the last wanted day closes the stretch that is open until then.
+    end = F.lit(as_of + dt.timedelta(days=1))
+    spans = covered_days(runs, first, as_of).join(wanted, SERIES, "left_semi").unionByName(
+        wanted.select(*SERIES, end.alias("from_day"), end.alias("to_day"))
+    )
+    before = Window.partitionBy(*SERIES).orderBy("from_day").rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.coalesce(F.date_add(F.max("to_day").over(before), 1), F.lit(first))
+    stretches = spans.withColumn("_open", opens).where("_open < from_day").select(
+        *SERIES,
+        F.date_format("_open", "yyyy-MM-dd").alias("start_date"),
+        F.date_format(F.date_sub("from_day", 1), "yyyy-MM-dd").alias("end_date"),
+    )
+    return ordered_ranks(stretches, [*SERIES, "start_date"], "_rank").select(
+        (F.lit(int(after)) + F.col("_rank")).cast("bigint").alias("request_id"),
+        *SERIES,
+        "start_date",
+        "end_date",
+        F.lit(None).cast("string").alias("specific_date"),
+    )

@@ -18,10 +18,12 @@ from barlake.functions.layout import month_age, month_local_path
 from barlake.operators import assets as assets_ops
 from barlake.operators import audit
 from barlake.operators import bars as bar_ops
-from barlake.operators import ledger
+from barlake.operators import ledger, registry_history
 from barlake.operators import requests as req_ops
 from barlake.schemas import (
     ASSET_SCHEMA,
+    DIGEST_SCHEMA,
+    HISTORY_SCHEMA,
     MONTH_KEY,
     PROGRESS_SCHEMA,
     RUN_SCHEMA,
@@ -369,6 +371,74 @@ def archive_pending(
     return ArchiveResult(int(report["archived"]), report["failures"], outcomes, new_progress)
 
 
+def update_archive(spark: SparkSession, root: str, archive_root: str) -> DataFrame:
+    """Copy exactly the stored months whose content differs from their archive copy; return one row per month.
+
+    ``action`` is ``copied`` (the archive lacked the month), ``replaced`` (its copy differed), ``unchanged`` or
+    ``archive_only``; months that only the archive holds stay there. The row counts are those before the run.
+    A digest of both sides is kept next to the archive with the stamp of the files it was taken from: a later run
+    reads only months written since. The digests are saved last, so a stopped run compares its months again.
+    """
+    prepare(spark)
+    store.declare_columns(spark, archive_root, store.extra_columns(spark, root))
+    extra = store.extra_columns(spark, archive_root)
+    path = f"{archive_root}/_digests"
+
+    def stamps(of: str, name: str) -> DataFrame:
+        return store.month_stamps(spark, of).withColumnRenamed("stamp", name)
+
+    def digests(of: str, months: DataFrame, side: str) -> DataFrame:
+        found = store.month_digests(store.read_months(spark, of, months), extra)
+        return found.select(*MONTH_KEY, F.col("rows").alias(f"{side}_rows"), F.col("digest").alias(f"{side}_digest"))
+
+    known = read_version(spark, path, DIGEST_SCHEMA)
+    current = stamps(root, "_store").join(stamps(archive_root, "_archive"), MONTH_KEY, "full_outer")
+    same = F.col("_store").eqNullSafe(F.col("store_stamp")) & F.col("_archive").eqNullSafe(F.col("archive_stamp"))
+    current = materialize(
+        current.join(known, MONTH_KEY, "left").withColumn("_same", same & F.col("store_rows").isNotNull())
+    )
+    settled = current.where("_same").select(*known.columns)
+    written = store.month_set(current.where("not _same"))
+    compared = digests(root, written, "store").join(digests(archive_root, written, "archive"), MONTH_KEY, "full_outer")
+    compared = compared.fillna(0, ["store_rows", "archive_rows"]).join(
+        current.select(*MONTH_KEY, F.col("_store").alias("store_stamp"), F.col("_archive").alias("archive_stamp")), MONTH_KEY
+    )
+    before = materialize(settled.unionByName(compared))
+    differs = (F.col("store_rows") > 0) & ~F.col("store_digest").eqNullSafe(F.col("archive_digest"))
+    stale = store.month_set(before.where(differs))
+    after = before
+    if not stale.isEmpty():
+        store.write_months(store.read_months(spark, root, stale), archive_root)
+        copies = digests(archive_root, stale, "archive").join(stamps(archive_root, "archive_stamp"), MONTH_KEY)
+        replaced = before.drop("archive_rows", "archive_digest", "archive_stamp").join(copies, MONTH_KEY)
+        after = before.join(stale, MONTH_KEY, "left_anti").unionByName(replaced)
+    if not written.isEmpty() or not stale.isEmpty():
+        write_version(after.select(*known.columns), path)
+    action = (
+        F.when(F.col("store_rows") == 0, "archive_only")
+        .when(~differs, "unchanged")
+        .when(F.col("archive_rows") == 0, "copied")
+        .otherwise("replaced")
+    )
+    return before.select(
+        *MONTH_KEY,
+        "store_rows",
+        "archive_rows",
+        action.alias("action"),
+        F.when(differs, F.col("store_rows")).otherwise(F.lit(0)).alias("rows_copied"),
+    )
+
+
+def rebuild_ledger(spark: SparkSession, root: str, archive_root: str, now: dt.datetime, ledger_path: str) -> DataFrame:
+    """Write a new ledger from what the store and the archive hold, without the old one, and return it."""
+    prepare(spark)
+    extra = store.extra_columns(spark, root) | store.extra_columns(spark, archive_root)
+    stored, archived = (store.month_digests(store.read_store(spark, r), extra) for r in (root, archive_root))
+    sizes = store.month_file_sizes(spark, root, store.month_set(store.month_stamps(spark, root)))
+    write_version(ledger.rebuild_progress(stored, archived, sizes, now), ledger_path)
+    return read_version(spark, ledger_path, PROGRESS_SCHEMA)
+
+
 def restore_lost_months(
     spark: SparkSession, root: str, progress: DataFrame, archived: DataFrame, report_path: str
 ) -> DataFrame:
@@ -487,11 +557,12 @@ def sync_watchlist(
     *,
     remove_orphans: bool = False,
     assets_path: str | None = None,
+    history_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Reconcile the registry with the watchlist; returns ``(actions, report)``.
 
     The new registry becomes the newest version of the table at ``assets_path``; running the sync again yields only
-    ``unchanged`` rows.
+    ``unchanged`` rows. With ``history_path`` the series switched on or off are recorded in the registry's history.
     """
     prepare(spark)
     actions = materialize(
@@ -499,9 +570,25 @@ def sync_watchlist(
     )
     if assets_path:
         write_version(assets_ops.apply_sync(assets, actions, now), assets_path)
+    if history_path:
+        record_registry_changes(spark, history_path, registry_history.sync_changes(actions, now))
     return actions, assets_ops.sync_report(actions)
 
 
+def record_registry_changes(spark: SparkSession, history_path: str, changes: DataFrame) -> DataFrame:
+    """Add changes (series, ``changed_at``, ``is_active``) to the registry's history and return all its versions.
+
+    Changes may come in any order and more than once; when none is new, nothing is written.
+    """
+    prepare(spark)
+    known = read_version(spark, history_path, HISTORY_SCHEMA)
+    new = materialize(registry_history.new_changes(known, changes))
+    if new.isEmpty():
+        return known
+    write_version(registry_history.with_changes(known, new), history_path)
+    return read_version(spark, history_path, HISTORY_SCHEMA)
+
+
 def nightly_run(
     spark: SparkSession,
     root: str,

@@ -504,6 +504,26 @@ def restore_lost_months(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.touched_rows(spark, root, restored)
 
 
+def _store_and_archive(spark, folder, run: str) -> tuple[str, str]:
+    """The stored and the archived bars, each laid out as a store."""
+    roots = f"{run}/store", f"{run}/archive"
+    for root, name in zip(roots, ("stored_bars", "archived_bars")):
+        jobs.import_store(spark, _t(spark, folder, name).select(*STORED_BAR_COLUMNS), root)
+    return roots
+
+
+def update_stale_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """What an archive update did to each month: only those that differ from their copy are copied."""
+    return jobs.update_archive(spark, *_store_and_archive(spark, folder, run_folder(spark, "update-archive")))
+
+
+def rebuild_month_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger recreated from the store and the archive alone."""
+    run = run_folder(spark, "rebuild")
+    rebuilt = jobs.rebuild_ledger(spark, *_store_and_archive(spark, folder, run), NOW, f"{run}/month_progress")
+    return rebuilt.drop("file_size_bytes")
+
+
 def nightly_collection_run(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after a whole night: registry synced, replies merged, due months archived."""
     run = run_folder(spark, "nightly")
@@ -675,6 +695,13 @@ def watchlist_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
     return req_ops.watchlist_backfill(active, first, after=_issued_max(spark, folder))
 
 
+def plan_uncovered_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests for the days of each active series' history that no completed run has fetched."""
+    active = assets_ops.active_assets(_t(spark, folder, "tracked_assets"))
+    runs = _t(spark, folder, "collection_runs")
+    return req_ops.plan_uncovered(active, runs, after=_issued_max(spark, folder), as_of=AS_OF)
+
+
 def plan_refresh_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Look-back requests for every active tracked series."""
     active = assets_ops.active_assets(_t(spark, folder, "tracked_assets"))

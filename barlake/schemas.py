@@ -59,6 +59,12 @@ PROGRESS_SCHEMA = (
     "last_attempt_at timestamp, archive_error string, created_at timestamp, updated_at timestamp"
 )
 
+# What the archive knows of each month: rows and content of both sides, and the files they were read from.
+DIGEST_SCHEMA = (
+    "ticker string, exchange string, year int, month int, store_rows bigint, store_digest string, "
+    "store_stamp string, archive_rows bigint, archive_digest string, archive_stamp string"
+)
+
 RUN_COLUMNS = [
     "request_id",
     "ticker",
@@ -93,6 +99,9 @@ ASSET_SCHEMA = (
     "created_at timestamp, updated_at timestamp"
 )
 
+# A state of a series in the registry and the time it held: from valid_from until before valid_to.
+HISTORY_SCHEMA = "ticker string, exchange string, is_active boolean, valid_from timestamp, valid_to timestamp"
+
 REQUEST_COLUMNS = [
     "request_id",
     "ticker",

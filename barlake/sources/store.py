@@ -51,17 +51,24 @@ def empty_store(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], STORE_SCHEMA)
 
 
+def _files(spark: SparkSession, root: str) -> DataFrame | None:
+    """The store's files as written, or None when there is no folder at ``root``."""
+    try:
+        return spark.read.schema(_schema(spark, root)).option("basePath", root).parquet(root)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return None
+        raise
+
+
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """All stored bars with their month key and provenance; an absent root is an empty store.
 
     A row without a time only marks a month whose bars were all taken back.
     """
-    try:
-        df = spark.read.schema(_schema(spark, root)).option("basePath", root).parquet(root)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return empty_store(spark)
-        raise
+    df = _files(spark, root)
+    if df is None:
+        return empty_store(spark)
     return df.where("timestamp is not null").withColumns(series_names())
 
 
@@ -162,6 +169,36 @@ def month_file_sizes(spark: SparkSession, root: str, months: DataFrame) -> DataF
     )
 
 
+def month_stamps(spark: SparkSession, root: str) -> DataFrame:
+    """A ``stamp`` per month that changes whenever the month is written again.
+
+    It comes from the names, sizes and times of the month's files; no column of them is decoded.
+    """
+    df = _files(spark, root)
+    if df is None:
+        return spark.createDataFrame([], f"{MONTH_SCHEMA}, stamp string")
+    about = [F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")]
+    files = df.select(*series_names().values(), "year", "month", *about).distinct()
+    one = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20,0)")
+    return files.groupBy(*MONTH_KEY).agg(F.sum(one).cast("string").alias("stamp"))
+
+
+def month_digests(bars: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    """Per month its number of ``rows`` and a ``digest`` of their content, whatever their order.
+
+    Months with equal digests hold the same rows, each equally often. The digest adds up two 64-bit hashes of every
+    row, so it is computed before the shuffle, which then carries one row per month and task. All columns that a
+    store with the ``extra`` columns keeps count; NULL equals NULL only.
+    """
+    frame = _store_frame(bars, extra or {})
+    values = sorted(c for c in frame.columns if c not in MONTH_KEY)
+    held = [F.col(c).isNull() for c in values]  # the hash itself passes over NULLs
+    sums = [F.sum(F.xxhash64(F.lit(salt), *held, *values).cast("decimal(20,0)")).cast("string") for salt in (1, 2)]
+    return frame.groupBy(*MONTH_KEY).agg(
+        F.count("*").alias("rows"), F.concat_ws("/", *sums).alias("digest"), F.max("timestamp").alias("last_bar")
+    )
+
+
 def list_store_files(spark: SparkSession, root: str, pattern: str = "*.parquet") -> DataFrame:
     """Every file under ``root`` whose name matches ``pattern``, with its size in bytes.
 

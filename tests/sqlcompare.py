@@ -13,6 +13,7 @@ TABLES = [
     "bar_requests",
     "landed_bodies",
     "stored_bars",
+    "archived_bars",
     "month_progress",
     "upload_attempts",
     "collection_runs",

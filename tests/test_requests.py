@@ -129,3 +129,38 @@ def test_gap_requests_number_spans_of_two_folders_on_one_day(spark):
         (1, "2024-02-29", "2024-02-29"),
         (2, "2024-02-29", "2024-03-01"),
     ]
+
+
+def test_uncovered_days(spark):
+    def run(ticker, start, end, started, status="completed"):
+        return ticker, "x", dt.date.fromisoformat(start), dt.date.fromisoformat(end), status, started and dt.datetime.fromisoformat(started + "T12:00:00+00:00")
+
+    runs = [
+        run("gaps", "2024-01-03", "2024-01-05", "2024-02-01"),
+        run("gaps", "2024-01-04", "2024-01-04", "2024-02-01"),  # inside the first
+        run("gaps", "2024-01-06", "2024-01-07", "2024-02-01"),  # touches it
+        run("gaps", "2024-01-09", "2024-01-12", "2024-01-11"),  # could not fetch the 11th and 12th
+        run("gaps", "2024-01-15", "2024-01-16", None),
+        run("gaps", "2024-01-15", "2024-01-16", "2024-02-01", "failed"),
+        run("full", "2011-01-01", "2024-01-09", "2024-02-01"),
+        run("full", "2024-01-05", "2030-01-01", "2024-02-01"),
+        run("FULL", "2024-01-01", "2024-01-19", "2024-01-01"),  # started before any of its days was over
+        run("off", "2024-01-05", "2024-01-06", "2024-02-01"),
+    ]
+    log = spark.createDataFrame(
+        runs, "ticker string, exchange string, start_date date, end_date date, status string, started_at timestamp"
+    )
+    series = spark.createDataFrame([("gaps", "x"), ("full", "x"), ("FULL", "x")], "ticker string, exchange string")
+    as_of = dt.date(2024, 1, 20)
+    planned = req.plan_uncovered(series, log, after=7, as_of=as_of, start="2024-01-01").orderBy("request_id")
+    assert [tuple(r)[:5] for r in planned.collect()] == [
+        (8, "FULL", "x", "2024-01-01", "2024-01-20"),
+        (9, "gaps", "x", "2024-01-01", "2024-01-02"),
+        (10, "gaps", "x", "2024-01-08", "2024-01-08"),
+        (11, "gaps", "x", "2024-01-11", "2024-01-20"),
+    ]
+    done = planned.selectExpr(
+        "ticker", "exchange", "date(start_date) start_date", "date(end_date) end_date", "'completed' status",
+        "timestamp '2024-01-21 00:00:00' started_at",
+    )
+    assert req.plan_uncovered(series, log.unionByName(done), after=7, as_of=as_of, start="2024-01-01").isEmpty()
