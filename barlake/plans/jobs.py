@@ -33,7 +33,7 @@ from barlake.schemas import (
 from barlake.session import prepare, shared_folder
 from barlake.sources import store
 from barlake.sources.positional import FILES_AT_ONCE, read_positional_store
-from barlake.sources.tables import read_version, write_table, write_version
+from barlake.sources.tables import read_version, write_changes, write_table, write_version
 
 
 class EmptyBatchError(ValueError):
@@ -166,6 +166,7 @@ def ingest(
     fresh row per touched month. With ``archive_root`` every touched month is also copied to the
     archive at once and the copy is recorded on its fresh ledger row; a failed copy does not fail
     the ingest. A caller that has already parsed ``landed`` passes the checkpointed parse as ``parsed``.
+    Without ``progress`` the ledger at ``ledger_path`` is kept, and only the rows of touched months are written.
     """
     prepare(spark)
     # The replies are parsed once; the accepted bars are exploded from the checkpointed parse.
@@ -184,12 +185,10 @@ def ingest(
         upsert_bars(spark, root, accepted, touched)
         sizes = store.month_file_sizes(spark, root, touched)
         fresh = ledger.fresh_progress(counts, sizes, now)
-        base = progress if progress is not None else spark.createDataFrame([], PROGRESS_SCHEMA)
-        new_progress = ledger.upsert_progress(base, fresh)
         if archive_root:
             months = fresh.select(*MONTH_KEY, F.lit(1).alias("attempt_no"))
             attempts = copy_months(spark, root, archive_root, months, now)
-            new_progress = ledger.apply_attempts(new_progress, attempts)
+            fresh = ledger.apply_attempts(fresh, attempts)
             failed = counts.select("request_id", *MONTH_KEY).join(
                 attempts.where(~F.col("success")).select(*MONTH_KEY), MONTH_KEY, "left_semi"
             )
@@ -199,9 +198,13 @@ def ingest(
             summary = summary.join(failed_per_request, "request_id", "left").withColumn(
                 "failed_copies", F.coalesce(F.col("failed_copies"), F.lit(0)).cast("bigint")
             )
+        new_progress = fresh if progress is None else ledger.upsert_progress(progress, fresh)
         if ledger_path:
-            write_version(new_progress, ledger_path)
-            new_progress = read_version(spark, ledger_path, PROGRESS_SCHEMA)
+            if progress is None:
+                write_changes(fresh, ledger_path, MONTH_KEY)
+            else:
+                write_version(new_progress, ledger_path)
+            new_progress = read_version(spark, ledger_path, PROGRESS_SCHEMA, MONTH_KEY)
     if summary_path:
         write_table(summary, summary_path, mode="append")
     return IngestResult(
@@ -251,7 +254,7 @@ def mark_complete_months(
     new_progress = ledger.upsert_progress(progress, checked)
     if ledger_path:
         write_version(new_progress, ledger_path)
-        new_progress = read_version(spark, ledger_path, PROGRESS_SCHEMA)
+        new_progress = read_version(spark, ledger_path, PROGRESS_SCHEMA, MONTH_KEY)
     return new_progress
 
 
@@ -349,7 +352,7 @@ def archive_pending(
     new_progress = ledger.apply_attempts(progress, attempts)
     if ledger_path:
         write_version(new_progress, ledger_path)
-        new_progress = read_version(spark, ledger_path, PROGRESS_SCHEMA)
+        new_progress = read_version(spark, ledger_path, PROGRESS_SCHEMA, MONTH_KEY)
     report = ledger.archive_summary(attempts).first()
     outcomes = (
         attempts.join(
@@ -436,7 +439,7 @@ def rebuild_ledger(spark: SparkSession, root: str, archive_root: str, now: dt.da
     stored, archived = (store.month_digests(store.read_store(spark, r), extra) for r in (root, archive_root))
     sizes = store.month_file_sizes(spark, root, store.month_set(store.month_stamps(spark, root)))
     write_version(ledger.rebuild_progress(stored, archived, sizes, now), ledger_path)
-    return read_version(spark, ledger_path, PROGRESS_SCHEMA)
+    return read_version(spark, ledger_path, PROGRESS_SCHEMA, MONTH_KEY)
 
 
 def restore_lost_months(

@@ -59,6 +59,11 @@ PROGRESS_SCHEMA = (
     "last_attempt_at timestamp, archive_error string, created_at timestamp, updated_at timestamp"
 )
 
+ATTEMPT_SCHEMA = (
+    "ticker string, exchange string, year int, month int, attempt_no int, success boolean, error string, "
+    "attempted_at timestamp"
+)
+
 # What the archive knows of each month: rows and content of both sides, and the files they were read from.
 DIGEST_SCHEMA = (
     "ticker string, exchange string, year int, month int, store_rows bigint, store_digest string, "
