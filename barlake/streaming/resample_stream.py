@@ -1,11 +1,9 @@
 """Maintain one-minute bars from a live trade feed.
 
 Trades arrive in receipt order; a trade received days after its trade time still changes its
-minute's bar, since there is no watermark. A streaming aggregation keyed by ``tick_id`` keeps the
-earliest received copy of every trade (its state holds one row per trade id ever seen, so use the
-RocksDB state store provider for large feeds). Each copy carries the time of the micro-batch that
-brought it; a batch applies a trade only when its earliest copy came in that batch, so a replay
-arriving later counts once, and of several copies arriving together the earliest wins.
+minute's bar, since there is no watermark. A trade counts once: of several copies arriving together the one
+received first counts, and a copy that arrives in a later batch is a replay. The ids seen so far are kept as ranges
+(:mod:`barlake.streaming.seen_ids`), so what is kept grows with the gaps between ids and not with the trades.
 
 Bars are kept in a month-partitioned table together with the keys of their open and close trades,
 so a batch's partial bars can be combined with the stored ones exactly: open and close by
@@ -26,8 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from barlake.operators.bars import assign_month
 from barlake.operators.resample import bucket_start
 from barlake.schemas import MONTH_KEY, TICK_SCHEMA
-from barlake.session import prepare
+from barlake.session import prepare, shared_folder
 from barlake.sources import store
+from barlake.streaming import seen_ids
 
 BAR_STATE_SCHEMA = (
     "timestamp timestamp, open double, high double, low double, close double, volume double, "
@@ -132,6 +131,13 @@ def merge_trades(trades: DataFrame, batch_id: int, root: str, interval: str = "1
     )
 
 
+def first_copies(trades: DataFrame) -> DataFrame:
+    """One row per trade id: the copy received first."""
+    copy = F.struct("recv_at", "ts", "ticker", "exchange", "price", "size")
+    firsts = trades.groupBy("tick_id").agg(F.min(copy).alias("_first"))
+    return firsts.select(F.col("tick_id").alias("id"), F.struct("tick_id", "_first.*").alias("row"))
+
+
 def resample_stream(
     spark: SparkSession,
     landing: str,
@@ -144,34 +150,22 @@ def resample_stream(
 ) -> StreamingQuery:
     """Start the stream over ``landing`` (Parquet files of trades with the declared schema)."""
     prepare(spark)
+    shared_folder(spark)
     reader = spark.readStream.schema(TICK_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    trades = (
-        reader.parquet(landing)
-        .where(F.col("price").isNotNull() & F.col("size").isNotNull())
-        .withColumn("_arrived", F.current_timestamp())
-    )
-    copy = F.struct("recv_at", "ts", "ticker", "exchange", "price", "size", "_arrived")
-    firsts = trades.groupBy("tick_id").agg(
-        F.min(copy).alias("_first"), F.min("_arrived").alias("_oldest"), F.max("_arrived").alias("_latest")
-    )
+    trades = reader.parquet(landing).where(F.col("price").isNotNull() & F.col("size").isNotNull())
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # A copy that arrives in a later batch than another is a replay, whatever its receipt time.
-        new = batch.where(F.col("_oldest") == F.col("_latest")).select(
-            "tick_id", "_first.ticker", "_first.exchange", "_first.ts", "_first.price", "_first.size"
-        )
+        marked = seen_ids.mark(first_copies(batch), f"{root}/_seen").checkpoint(eager=True)
         # Only the last batch of a stream can run twice. A new checkpoint counts batches from 0 again but
         # has a new query id, so its batches are never taken for ones already merged.
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
-        merge_trades(new, (zlib.crc32(query.encode()) << 31) + batch_id, root, interval)
+        merge_trades(seen_ids.unseen(marked), (zlib.crc32(query.encode()) << 31) + batch_id, root, interval)
+        # The ids come last: a batch that was stopped before finds the same trades new again.
+        seen_ids.remember(marked, f"{root}/_seen")
 
-    writer = (
-        firsts.writeStream.outputMode("update")
-        .foreachBatch(run)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = trades.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
