@@ -74,7 +74,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     """Each document with the next one in descending order of id, after the last the first: ``next_id``, ``next_key``, ``next_text``.
 
     Ids are dealt into groups of neighbours. The last document of a group is also sent to the group that
-    comes before it, so no task sees more than one group's texts.
+    comes before it, so no task sees more than one group's texts. Rows that repeat both the id and the text
+    become one, with their number in ``copies``.
     """
     ids = docs.select("doc_id", "text_hash", "text", F.coalesce(F.expr(f"doc_id div {GROUP}"), F.lit(-(1 << 60))).alias("group"))
     tops = ids.groupBy("group").agg(F.max(F.struct("doc_id", "text_hash")).alias("top"))
@@ -85,8 +86,12 @@ def with_next(docs: DataFrame) -> DataFrame:
     places = F.array(F.struct(F.col("group").alias("at"), F.lit(False).alias("guest")), F.struct(F.col("guest_of").alias("at"), F.lit(True).alias("guest")))
     sent = sent.select("doc_id", "text_hash", "text", F.explode(places).alias("place")).where("place.at is not null")
     beside = Window.partitionBy("place.at").orderBy("place.guest", F.desc_nulls_last("doc_id"), "text_hash")
-    following = {"next_id": "doc_id", "next_key": "text_hash", "next_text": "text"}
-    return sent.select("doc_id", "text_hash", "text", "place", *[F.lead(c).over(beside).alias(n) for n, c in following.items()]).where("not place.guest")
+    following = {"next_id": "doc_id", "next_key": "text_hash", "next_text": "text", "next_guest": "place.guest"}
+    # Copies share a rank, and the last of them has the next document beside it.
+    copies = (F.row_number().over(beside) - F.rank().over(beside) + 1).alias("copies")
+    set_beside = sent.select("doc_id", "text_hash", "text", "place", copies, *[F.lead(c).over(beside).alias(n) for n, c in following.items()])
+    more_copies = "not next_guest and next_id <=> doc_id and next_key = text_hash"
+    return set_beside.where(f"not place.guest and not coalesce({more_copies}, false)").drop("next_guest")
 
 
 def compare_with_edits(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
@@ -95,14 +100,14 @@ def compare_with_edits(docs: DataFrame, band: tuple[float, float] = BAND) -> Dat
     The edited copy has its last third of characters replaced by as many first ones of the next document in
     descending order of id. Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
     ``near_edited`` and ``near_next`` (0 to 1). NULL text counts as empty, and equal texts have equal
-    fingerprints. Repeated rows give repeated results; an empty table gives an empty result.
+    fingerprints. Repeated rows give the same result as often; an empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("text_hash", text_hash())
     terms = lexicon(docs, band)
     third = F.expr("length(text) div 3")
     edited = F.expr("concat(substring(text, 1, length(text) - length(text) div 3), substring(next_text, 1, length(text) div 3))")
     pairs = with_next(docs).withColumn("edited", F.when(third > 0, edited).otherwise(F.col("text")))
-    keys = ["doc_id", "text_hash", "next_id", "next_key"]
+    keys = ["doc_id", "text_hash", "next_id", "next_key", "copies"]
     both = F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), F.lit(None).cast("binary").alias("sha"), F.col("text").alias("text")), F.struct(F.lit(True).alias("is_edited"), F.unhex(F.sha2("edited", 256)).alias("sha"), F.col("edited").alias("text"))))
     texts = pairs.select(*keys, F.length("text").cast("long").alias("n_chars"), both.alias("version")).select(*keys, "n_chars", "version.*")
     signed = materialise(fingerprints(texts, terms), "term-fingerprints")
@@ -113,7 +118,7 @@ def compare_with_edits(docs: DataFrame, band: tuple[float, float] = BAND) -> Dat
     same = lambda a, b: F.col(a[0]).eqNullSafe(F.col(b[0])) & (F.col(a[1]) == F.col(b[1]))
     changed = changed.withColumnsRenamed({"doc_id": "changed_id", "text_hash": "changed_key"})
     joined = own.join(changed, same(("doc_id", "text_hash"), ("changed_id", "changed_key"))).join(after, same(("next_id", "next_key"), ("after_id", "after_key")), "left")
-    return joined.select(
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         "doc_id",
         "n_chars",
         F.lower(F.hex("sha")).alias("edited_sha256"),

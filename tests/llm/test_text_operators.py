@@ -298,3 +298,14 @@ def test_long_passages_are_cut_at_their_exact_ends(spark, length):
                 covered[i : i + length] = True
         kept = bytes(b for b, c in zip(text, covered, strict=True) if not c)
         assert (r.n_removed, r.kept) == (int(covered.sum()), kept.decode())
+
+
+def test_term_fingerprints_of_repeated_rows(spark):
+    rows = [(i, f"common words and number{i} of many") for i in (1, 2, 3, 9_000)]
+    schema = "doc_id bigint, text string"
+    once = term_fingerprints.compare_with_edits(spark.createDataFrame(rows, schema), band=(0.0, 1.0)).collect()
+    thrice = term_fingerprints.compare_with_edits(spark.createDataFrame(rows * 3, schema), band=(0.0, 1.0)).collect()
+    assert len(once) == 4 and len(thrice) == 12
+    assert {tuple(r)[:3] for r in thrice} == {tuple(r)[:3] for r in once}
+    alone = term_fingerprints.compare_with_edits(spark.createDataFrame(rows[:1] * 2, schema)).collect()
+    assert [r.near_next for r in alone] == [1.0, 1.0]
