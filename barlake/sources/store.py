@@ -17,6 +17,8 @@ from barlake.session import run_folder
 from barlake.sources.tables import read_version, versions, write_version
 
 MONTH_SCHEMA = "ticker string, exchange string, year int, month int"
+#: What one task writes together: the months of a year share their folders, so each folder is made once.
+WRITE_KEY = ["ticker", "exchange", "year"]
 
 
 def extra_columns(spark: SparkSession, root: str) -> dict[str, str]:
@@ -128,23 +130,45 @@ def _store_frame(bars: DataFrame, extra: dict[str, str]) -> DataFrame:
     )
 
 
+def _holds_months(spark: SparkSession, root: str) -> bool:
+    """Whether any series folder lies at ``root``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(root)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return False
+    entries = files.listStatusIterator(folder)
+    while entries.hasNext():
+        if entries.next().getPath().getName().startswith("ticker="):
+            return True
+    return False
+
+
+def write_partitions(rows: DataFrame, root: str) -> None:
+    """Write ``rows`` so that each month among them replaces what ``root`` holds of it.
+
+    Into a table without any month they are simply added: replacing would make every folder once more, one after
+    another. A write that stopped half-way leaves whole months, which the next one replaces.
+    """
+    writer = rows.write.partitionBy(*MONTH_KEY)
+    if _holds_months(rows.sparkSession, root):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    else:
+        writer.mode("append").parquet(root)
+
+
 def write_months(bars: DataFrame, root: str, *, presorted: bool = False) -> None:
     """Replace the months present in ``bars`` with exactly those rows, each month sorted by time.
 
     ``bars`` carries the month key and bar values (provenance columns are optional). Each month is
     written by one task as one file. ``presorted`` states that ``bars`` is already hash-partitioned
-    by month key and sorted by ``(month key, timestamp)``, as :func:`barlake.operators.bars.
+    by series and year and sorted by ``(month key, timestamp)``, as :func:`barlake.operators.bars.
     merge_months` leaves it, so no further shuffle or sort is needed.
     """
     frame = _store_frame(bars, extra_columns(bars.sparkSession, root))
     if not presorted:
-        frame = frame.repartition(*MONTH_KEY).sortWithinPartitions(*MONTH_KEY, "timestamp")
-    (
-        frame.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*MONTH_KEY)
-        .parquet(root)
-    )
+        frame = frame.repartition(*WRITE_KEY).sortWithinPartitions(*MONTH_KEY, "timestamp")
+    write_partitions(frame, root)
 
 
 def month_file_sizes(spark: SparkSession, root: str, months: DataFrame) -> DataFrame:

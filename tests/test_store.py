@@ -252,3 +252,23 @@ def test_old_files_are_imported_once(spark, scratch):
         times = pq.ParquetFile(path).read(["timestamp"]).column(0).to_pylist()
         assert times == sorted(times)
     assert before == {f: os.stat(f"{scratch}/old/{f}").st_mtime_ns for f in files}
+
+
+def test_months_of_a_year_are_written_together_and_replaced_later(spark, scratch):
+    root = f"{scratch}/store"
+    rows = [("A", "x", 2024, m, dt.datetime(2024, m, 1, tzinfo=dt.timezone.utc), float(m)) for m in range(1, 13)]
+    bars = spark.createDataFrame(rows, "ticker string, exchange string, year int, month int, timestamp timestamp, close double")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        store.declare_columns(spark, root, {"side": "string"})  # lies at the root before the first month does
+        store.write_months(bars, root)
+        tasks = {os.path.basename(p).split("-")[1] for p in glob.glob(f"{root}/ticker=A/**/*.parquet", recursive=True)}
+        store.write_months(bars.where("month = 2").withColumn("close", F.lit(20.0)), root)
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(tasks) == 1
+    held = {r["month"]: r["close"] for r in store.read_store(spark, root).collect()}
+    assert held == {m: 20.0 if m == 2 else float(m) for m in range(1, 13)}
+    assert store.extra_columns(spark, root) == {"side": "string"}
