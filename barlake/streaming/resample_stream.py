@@ -111,24 +111,19 @@ def merge_trades(trades: DataFrame, batch_id: int, root: str, interval: str = "1
     partial = _partials(trades, interval)
     partial = partial.checkpoint(eager=True)
     months = store.month_set(partial)
-    current = store.in_months(read_bar_state(spark, root), months)
+    # The table is listed once for both reads, as nothing is written in between.
+    held = read_bar_state(spark, root)
+    current = store.in_months(held, months)
     applied = current.where(F.col("batch_id") == batch_id).select(*MONTH_KEY).distinct()
     todo = store.month_set(months.join(applied, MONTH_KEY, "left_anti"))
     if todo.isEmpty():
         return
     pending = partial.join(todo, MONTH_KEY, "left_semi")
-    base = store.in_months(read_bar_state(spark, root), todo).drop("batch_id")
+    base = store.in_months(held, todo).drop("batch_id")
     merged = _combine(base.unionByName(pending)).withColumn("batch_id", F.lit(int(batch_id)))
     cols = [f.strip().split(" ", 1)[0] for f in BAR_STATE_SCHEMA.split(",")]
-    (
-        merged.select(*cols)
-        .repartition(*MONTH_KEY)
-        .sortWithinPartitions(*MONTH_KEY, "timestamp")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*MONTH_KEY)
-        .parquet(root)
-    )
+    placed = merged.select(*cols).repartition(*store.WRITE_KEY).sortWithinPartitions(*MONTH_KEY, "timestamp")
+    store.write_partitions(placed, root)
 
 
 def first_copies(trades: DataFrame) -> DataFrame:
