@@ -272,3 +272,26 @@ def test_months_of_a_year_are_written_together_and_replaced_later(spark, scratch
     held = {r["month"]: r["close"] for r in store.read_store(spark, root).collect()}
     assert held == {m: 20.0 if m == 2 else float(m) for m in range(1, 13)}
     assert store.extra_columns(spark, root) == {"side": "string"}
+
+
+def _one_bar_each(spark, series):
+    at = F.lit("2024-03-01 00:00:00").cast("timestamp")
+    names = spark.range(series).select(F.format_string("S%04d", "id").alias("ticker"), F.lit("x").alias("exchange"))
+    return names.select("*", F.lit(2024).alias("year"), F.lit(3).alias("month"), at.alias("timestamp"), F.lit(1.0).alias("close"))
+
+
+def test_listing_a_store_takes_no_task_per_series(spark, scratch):
+    root = f"{scratch}/store"
+    most = 4 * spark.sparkContext.defaultParallelism
+    jobs.upsert_bars(spark, root, _one_bar_each(spark, most + 40))
+    spark.sparkContext.setJobGroup(root, "list the store")
+    try:
+        held = store.read_store(spark, root)
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup(root) for s in tracker.getJobInfo(job).stageIds]
+        tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext.setLocalProperty("spark.job.description", None)
+    assert tasks and max(tasks) <= most
+    assert held.count() == most + 40
