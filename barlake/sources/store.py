@@ -19,6 +19,10 @@ from barlake.sources.tables import read_version, versions, write_version
 MONTH_SCHEMA = "ticker string, exchange string, year int, month int"
 #: What one task writes together: the months of a year share their folders, so each folder is made once.
 WRITE_KEY = ["ticker", "exchange", "year"]
+#: Months on a local or mounted disk are written without a checksum file each: without Hadoop's native library, every file means
+#: several started processes, which take longer than the bars. Parquet pages hold their own checksums, verified on reading.
+LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+VERIFY_PAGES = "parquet.page.verify-checksum.enabled"
 
 
 def extra_columns(spark: SparkSession, root: str) -> dict[str, str]:
@@ -56,7 +60,7 @@ def empty_store(spark: SparkSession) -> DataFrame:
 def _files(spark: SparkSession, root: str) -> DataFrame | None:
     """The store's files as written, or None when there is no folder at ``root``."""
     try:
-        return spark.read.schema(_schema(spark, root)).option("basePath", root).parquet(root)
+        return spark.read.schema(_schema(spark, root)).option("basePath", root).option(VERIFY_PAGES, "true").parquet(root)
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return None
@@ -150,7 +154,7 @@ def write_partitions(rows: DataFrame, root: str) -> None:
     Into a table without any month they are simply added: replacing would make every folder once more, one after
     another. A write that stopped half-way leaves whole months, which the next one replaces.
     """
-    writer = rows.write.partitionBy(*MONTH_KEY)
+    writer = rows.write.partitionBy(*MONTH_KEY).options(**LOCAL_FILES)
     if _holds_months(rows.sparkSession, root):
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
     else:

@@ -295,3 +295,22 @@ def test_listing_a_store_takes_no_task_per_series(spark, scratch):
         spark.sparkContext.setLocalProperty("spark.job.description", None)
     assert tasks and max(tasks) <= most
     assert held.count() == most + 40
+
+
+def test_month_files_have_no_checksum_file_but_damage_is_found(spark, scratch):
+    root = f"{scratch}/store"
+    parsed = bar_ops.parse_landings(landed(spark, [(1, "A", "x", [bar(i, float(i * i)) for i in range(500)])]))
+    for _ in range(2):  # into the empty store, then in place of the month
+        jobs.upsert_bars(spark, root, bar_ops.accepted_bars(parsed))
+        assert not glob.glob(f"{root}/ticker=*/**/.*.crc", recursive=True)
+    assert store.read_store(spark, root).count() == 500
+    (path,) = glob.glob(f"{root}/**/*.parquet", recursive=True)
+    column = pq.ParquetFile(path).metadata.row_group(0).column(4)
+    # Deliberately damaged for the test: one byte inside the closing prices.
+    with open(path, "r+b") as f:
+        f.seek(column.data_page_offset + column.total_compressed_size // 2)
+        byte = f.read(1)[0]
+        f.seek(-1, os.SEEK_CUR)
+        f.write(bytes([byte ^ 1]))
+    with pytest.raises(Exception, match="(?i)checksum|crc"):
+        store.read_store(spark, root).agg(F.sum("close")).collect()
