@@ -314,3 +314,40 @@ def test_month_files_have_no_checksum_file_but_damage_is_found(spark, scratch):
         f.write(bytes([byte ^ 1]))
     with pytest.raises(Exception, match="(?i)checksum|crc"):
         store.read_store(spark, root).agg(F.sum("close")).collect()
+
+
+def test_only_months_that_the_store_holds_are_replaced(spark, scratch, monkeypatch):
+    root = f"{scratch}/store"
+    kind = "ticker string, exchange string, year int, month int, timestamp timestamp, close double, request_id bigint"
+
+    def batch(request, months):
+        rows = [(t, "x", 2024, m, dt.datetime(2024, m, 1, tzinfo=dt.timezone.utc), float(request), request) for t, m in months]
+        return spark.createDataFrame(rows, kind)
+
+    jobs.upsert_bars(spark, root, batch(1, [("A/b=c", 1), ("A/b=c", 2)]))
+    replaced, write = [], store.write_partitions
+
+    def watched(rows, *args, **kwargs):
+        replaced.extend((r["ticker"], r["month"]) for r in rows.select("ticker", "month").distinct().collect())
+        write(rows, *args, **kwargs)
+
+    monkeypatch.setattr(store, "write_partitions", watched)
+    jobs.upsert_bars(spark, root, batch(2, [("A/b=c", 2), ("A/b=c", 3), ("", 1)]))
+    assert replaced == [("A/b=c", 2)]
+    held = sorted((r["ticker"], r["month"], r["close"]) for r in store.read_store(spark, root).collect())
+    assert held == [("", 1, 2.0), ("A/b=c", 1, 1.0), ("A/b=c", 2, 2.0), ("A/b=c", 3, 2.0)]
+
+
+def test_added_months_lose_no_row(spark, scratch):
+    root = f"{scratch}/store"
+    at = F.timestamp_seconds(F.lit(1704067200) + F.col("id") * 60)
+    names = F.explode(F.array(F.lit(None).cast("string"), F.lit(""), F.lit("A"))).alias("ticker")
+    bars = spark.range(50_000).select(names, F.lit("x").alias("exchange"), at.alias("timestamp"), F.col("id").cast("double").alias("close"))
+    store.write_months(bar_ops.assign_month(bars), root)
+    found = store.read_store(spark, root).groupBy("ticker", "month").agg(F.count("*"), F.sum("close")).collect()
+    first, rest = 44_640, 5_360  # the minutes of January, and those after it
+    low = float(first * (first - 1) // 2)
+    high = float(50_000 * 49_999 // 2) - low
+    assert {tuple(r) for r in found} == {
+        ("", 1, 2 * first, 2 * low), ("", 2, 2 * rest, 2 * high), ("A", 1, first, low), ("A", 2, rest, high)
+    }
